@@ -1,0 +1,25 @@
+"""Join helpers with explicit size checks.
+
+Spark already turns a join into a broadcast join when adaptive execution measures one side below
+``spark.sql.adaptive.autoBroadcastJoinThreshold`` at runtime, which is the default path here. These
+helpers are for the few sides that are known to stay small, where forcing the broadcast also saves
+the shuffle of the other side; the size is checked first and an over-limit side falls back to the
+planner's shuffle join.
+"""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+DEFAULT_BROADCAST_ROWS = 1_000_000
+
+
+def broadcast_if_small(df: DataFrame, max_rows: int = DEFAULT_BROADCAST_ROWS) -> DataFrame:
+    """``broadcast(df)`` when it has at most ``max_rows`` rows, else ``df`` unchanged.
+
+    The check counts at most ``max_rows + 1`` rows, so it stays cheap on a side that turns out large.
+    """
+    if df.limit(max_rows + 1).count() <= max_rows:
+        return F.broadcast(df)
+    return df
