@@ -8,7 +8,9 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from starmart.plans import gold
+from starmart.operators import quality_io
+from starmart.plans import gold, reports, silver
+from starmart.session import scratch_path
 from starmart.warehouse import Warehouse
 
 
@@ -91,3 +93,252 @@ def fact_sales_point_in_time(spark: SparkSession, base_path: str) -> DataFrame:
     """Each sale with the product version and customer attributes in effect on its order date."""
     w = Warehouse(spark, base_path)
     return gold.fact_sales_point_in_time(w.sales, w.products, w.customer_history)
+
+
+# ------------------------------------------------------------------ quality
+
+def _cleaned_with_source(w: Warehouse) -> dict:
+    """The six cleaned tables with each row's source file kept, for per-file breakdowns."""
+    keep = ("source_file",)
+    return {
+        "clean_customers": silver.clean_customers(w.feed("crm_cust_info"), keep=keep),
+        "clean_products": silver.clean_products(w.feed("crm_prd_info"), keep=keep),
+        "clean_sales": silver.clean_sales(w.feed("crm_sales_details"), keep=keep),
+        "clean_locations": silver.clean_locations(w.feed("erp_loc_a101"), keep=keep),
+        "clean_demographics": silver.clean_demographics(w.feed("erp_cust_az12"), w.as_of, keep=keep),
+        "clean_categories": silver.clean_categories(w.feed("erp_px_cat_g1v2"), keep=keep),
+    }
+
+
+def cleaned_tables(w: Warehouse) -> dict:
+    return {"clean_customers": w.customers, "clean_products": w.products, "clean_sales": w.sales,
+            "clean_locations": w.locations, "clean_demographics": w.demographics, "clean_categories": w.categories}
+
+
+def check_expectations(spark: SparkSession, base_path: str) -> DataFrame:
+    """Passed and failed counts of the nine quality rules, gathered while the cleaned tables are written.
+
+    Each cleaned table is written once to the shared scratch folder with its rule counters attached
+    (``observe``), so the counts cost no extra pass over the data.
+    """
+    w = Warehouse(spark, base_path)
+    out = scratch_path(spark, "silver")
+    results = []
+    for table, df in cleaned_tables(w).items():
+        results += quality_io.write_observed(df, f"{out}/{table}", table, silver.rules_for(table, w.as_of))
+    return quality_io.counts_frame(spark, results)
+
+
+def expectation_failures_by_file(spark: SparkSession, base_path: str) -> DataFrame:
+    """Rule failures per cleaned table, rule and source file."""
+    w = Warehouse(spark, base_path)
+    return reports.expectation_failures_by_file(_cleaned_with_source(w), w.as_of)
+
+
+def sales_repair_audit(spark: SparkSession, base_path: str) -> DataFrame:
+    """Per load day, sales lines whose amount or price was repaired or whose order date was lost."""
+    return reports.sales_repair_audit(Warehouse(spark, base_path).feed("crm_sales_details"))
+
+
+def unmapped_code_report(spark: SparkSession, base_path: str) -> DataFrame:
+    """Sent codes that decode to the unknown label."""
+    w = Warehouse(spark, base_path)
+    return reports.unmapped_code_report(w.feed("crm_cust_info"), w.feed("crm_prd_info"), w.feed("erp_cust_az12"))
+
+
+def column_profile(spark: SparkSession, base_path: str) -> DataFrame:
+    """Nulls, blanks, distinct values and lengths for every source column of the six raw feeds."""
+    w = Warehouse(spark, base_path)
+    return _union([reports.column_profile(t, w.raw(t)) for t, _ in reports.all_feed_tables()])
+
+
+def duplicate_rows(spark: SparkSession, base_path: str) -> DataFrame:
+    """Exact repeats and re-sent rows per raw feed."""
+    w = Warehouse(spark, base_path)
+    return _union([reports.duplicate_rows(t, w.raw(t)) for t, _ in reports.all_feed_tables()])
+
+
+def daily_load_volume(spark: SparkSession, base_path: str) -> DataFrame:
+    """Files, rows, ignored rows and re-sent rows per feed table and load day."""
+    w = Warehouse(spark, base_path)
+    return _union([reports.daily_load_volume(t, w.raw(t), suffix) for t, suffix in reports.all_feed_tables()])
+
+
+def merge_rejections(spark: SparkSession, base_path: str) -> DataFrame:
+    """Rows the keyed merges reject for a missing key or sequence."""
+    w = Warehouse(spark, base_path)
+    return reports.merge_rejections(w.customers, w.unified_products)
+
+
+def conflicting_customer_versions(spark: SparkSession, base_path: str) -> DataFrame:
+    """Customers whose newest rows disagree on the same create date."""
+    return reports.conflicting_customer_versions(Warehouse(spark, base_path).customers)
+
+
+def customer_key_reconciliation(spark: SparkSession, base_path: str) -> DataFrame:
+    """ERP customer numbers that match no CRM customer number."""
+    w = Warehouse(spark, base_path)
+    return reports.customer_key_reconciliation(w.customers, w.demographics, w.locations)
+
+
+def sales_date_anomalies(spark: SparkSession, base_path: str) -> DataFrame:
+    """Sales lines with missing or inconsistent dates after cleaning."""
+    return reports.sales_date_anomalies(Warehouse(spark, base_path).sales)
+
+
+def referential_integrity(spark: SparkSession, base_path: str) -> DataFrame:
+    """Child rows without a parent for each relation of the model."""
+    w = Warehouse(spark, base_path)
+    return reports.referential_integrity(w.sales, w.latest_customers, w.products, w.demographics, w.locations,
+                                         w.categories)
+
+
+def gender_resolution_summary(spark: SparkSession, base_path: str) -> DataFrame:
+    """How unified gender was decided between CRM and ERP values."""
+    w = Warehouse(spark, base_path)
+    return reports.gender_resolution_summary(w.latest_customers, w.demographics)
+
+
+def category_coverage(spark: SparkSession, base_path: str) -> DataFrame:
+    """Products per category code and whether the ERP knows the code."""
+    w = Warehouse(spark, base_path)
+    return reports.category_coverage(w.products, w.categories)
+
+
+def customer_source_coverage(spark: SparkSession, base_path: str) -> DataFrame:
+    """Latest customers by presence of ERP birth data and location."""
+    w = Warehouse(spark, base_path)
+    return reports.customer_source_coverage(w.latest_customers, w.demographics, w.locations)
+
+
+def latest_locations(spark: SparkSession, base_path: str) -> DataFrame:
+    """Type 1 view of the location feed with the number of country changes."""
+    return reports.latest_locations(Warehouse(spark, base_path).locations)
+
+
+# ------------------------------------------------------------------ dimension audits
+
+def orphan_sales(spark: SparkSession, base_path: str) -> DataFrame:
+    """Sales values that resolve to no current customer or product."""
+    w = Warehouse(spark, base_path)
+    return reports.orphan_sales(gold.resolve_current(w.sales, w.customer_history, w.product_history))
+
+
+def fact_fanout(spark: SparkSession, base_path: str) -> DataFrame:
+    """How often the history-wide fact join repeats a sales line."""
+    w = Warehouse(spark, base_path)
+    return reports.fact_fanout(w.sales, w.customer_history, w.product_history)
+
+
+def duplicate_product_numbers(spark: SparkSession, base_path: str) -> DataFrame:
+    """Product numbers held by more than one current product row."""
+    return reports.duplicate_product_numbers(Warehouse(spark, base_path).dim_products)
+
+
+def customer_dim_as_of(spark: SparkSession, base_path: str) -> DataFrame:
+    """The customer dimension as it stood at 2025-01-01 00:00 UTC."""
+    return reports.customer_dim_as_of(Warehouse(spark, base_path).customer_history)
+
+
+def customer_change_log(spark: SparkSession, base_path: str) -> DataFrame:
+    """Every tracked attribute change between consecutive customer versions."""
+    return reports.customer_change_log(Warehouse(spark, base_path).customer_history)
+
+
+def product_cost_changes(spark: SparkSession, base_path: str) -> DataFrame:
+    """Each product number's cost from version to version."""
+    return reports.product_cost_changes(Warehouse(spark, base_path).products)
+
+
+# ------------------------------------------------------------------ sales analytics
+
+def sales_by_country(spark: SparkSession, base_path: str) -> DataFrame:
+    """Repaired sales per current customer country."""
+    w = Warehouse(spark, base_path)
+    return reports.sales_by_country(w.fact_sales_current, w.dim_customers)
+
+
+def monthly_sales_by_category(spark: SparkSession, base_path: str) -> DataFrame:
+    """Revenue, quantity and lines per order month and product category."""
+    w = Warehouse(spark, base_path)
+    return reports.monthly_sales_by_category(w.fact_sales_current, w.dim_products)
+
+
+def sales_by_product_line(spark: SparkSession, base_path: str) -> DataFrame:
+    """Revenue and quantity per product line and order year."""
+    w = Warehouse(spark, base_path)
+    return reports.sales_by_product_line(w.fact_sales_current, w.dim_products)
+
+
+def customer_lifetime_value(spark: SparkSession, base_path: str) -> DataFrame:
+    """Orders, lines, revenue and first and last order per customer."""
+    return reports.customer_lifetime_value(Warehouse(spark, base_path).fact_sales_current)
+
+
+def sales_by_age_band(spark: SparkSession, base_path: str) -> DataFrame:
+    """Revenue and buyers per customer age band at order time."""
+    w = Warehouse(spark, base_path)
+    return reports.sales_by_age_band(w.fact_sales_current, w.dim_customers)
+
+
+def product_line_mix_by_country(spark: SparkSession, base_path: str) -> DataFrame:
+    """Share of each product line in each country's revenue."""
+    w = Warehouse(spark, base_path)
+    return reports.product_line_mix_by_country(w.fact_sales_current, w.dim_customers, w.dim_products)
+
+
+def cohort_retention(spark: SparkSession, base_path: str) -> DataFrame:
+    """Monthly retention by first-order cohort."""
+    return reports.cohort_retention(Warehouse(spark, base_path).fact_sales_current)
+
+
+def new_vs_returning_sales(spark: SparkSession, base_path: str) -> DataFrame:
+    """Monthly revenue split between first-time and returning customers."""
+    return reports.new_vs_returning_sales(Warehouse(spark, base_path).fact_sales_current)
+
+
+def running_revenue_by_customer(spark: SparkSession, base_path: str) -> DataFrame:
+    """Daily revenue per customer with its running total."""
+    return reports.running_revenue_by_customer(Warehouse(spark, base_path).fact_sales_current)
+
+
+def rfm_scores(spark: SparkSession, base_path: str) -> DataFrame:
+    """Recency, frequency and monetary scores per customer."""
+    return reports.rfm_scores(reports.customer_lifetime_value(Warehouse(spark, base_path).fact_sales_current))
+
+
+def top_products_by_revenue(spark: SparkSession, base_path: str) -> DataFrame:
+    """The 20 product numbers with the highest repaired revenue."""
+    return reports.top_products_by_revenue(Warehouse(spark, base_path).sales)
+
+
+def order_totals(spark: SparkSession, base_path: str) -> DataFrame:
+    """Lines, quantity, amount and dates per sales order."""
+    return reports.order_totals(Warehouse(spark, base_path).sales)
+
+
+def shipping_delays(spark: SparkSession, base_path: str) -> DataFrame:
+    """Order-to-ship and ship-to-due days per order month."""
+    return reports.shipping_delays(Warehouse(spark, base_path).sales)
+
+
+def price_variance_by_product(spark: SparkSession, base_path: str) -> DataFrame:
+    """Spread of the repaired unit price per product number."""
+    return reports.price_variance_by_product(Warehouse(spark, base_path).sales)
+
+
+def late_arriving_sales(spark: SparkSession, base_path: str) -> DataFrame:
+    """Sales lines by days from order date to landing."""
+    return reports.late_arriving_sales(Warehouse(spark, base_path).sales)
+
+
+def basket_pairs(spark: SparkSession, base_path: str) -> DataFrame:
+    """Products bought together in at least five orders, with support and lift."""
+    return reports.basket_pairs(Warehouse(spark, base_path).sales)
+
+
+def _union(parts: list) -> DataFrame:
+    out = parts[0]
+    for p in parts[1:]:
+        out = out.unionByName(p)
+    return out

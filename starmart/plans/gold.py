@@ -54,14 +54,19 @@ def current_product_by_number(product_versions: DataFrame) -> DataFrame:
             .select(F.col("product_number").alias("__pn"), F.col("__pick.product_key").alias("product_key")))
 
 
-def fact_sales_current(sales: DataFrame, customer_versions: DataFrame, product_versions: DataFrame) -> DataFrame:
-    """One row per sales line; keys come from current dimension rows only."""
+def resolve_current(sales: DataFrame, customer_versions: DataFrame, product_versions: DataFrame) -> DataFrame:
+    """Sales lines (all their columns) plus the keys of their current customer and product rows."""
     cust = H.current_rows(customer_versions).select(F.col("customer_key"))
     prod = current_product_by_number(product_versions)
-    joined = (sales.alias("s")
-              .join(cust, F.col("s.sls_cust_id") == F.col("customer_key"), "left")
-              .join(prod, F.col("s.sls_prd_key") == F.col("__pn"), "left"))
-    return joined.select(*_fact_projection())
+    return (sales.alias("s")
+            .join(cust, F.col("s.sls_cust_id") == F.col("customer_key"), "left")
+            .join(prod, F.col("s.sls_prd_key") == F.col("__pn"), "left")
+            .drop("__pn"))
+
+
+def fact_sales_current(sales: DataFrame, customer_versions: DataFrame, product_versions: DataFrame) -> DataFrame:
+    """One row per sales line; keys come from current dimension rows only."""
+    return resolve_current(sales, customer_versions, product_versions).select(*_fact_projection())
 
 
 def dim_customers(customer_versions: DataFrame) -> DataFrame:
