@@ -6,11 +6,17 @@ DataFrame; writing or collecting it runs the plan.
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from starmart.operators import quality_io
 from starmart.plans import gold, reports, silver
 from starmart.session import scratch_path
+from starmart.sources import landing
+from starmart.sources.feeds import FEEDS, read_table
+from starmart.sources.lander import Lander
 from starmart.warehouse import Warehouse
 
 
@@ -342,3 +348,82 @@ def _union(parts: list) -> DataFrame:
     for p in parts[1:]:
         out = out.unionByName(p)
     return out
+
+
+# ------------------------------------------------------------------ landing delivered files
+
+def delivered_lines(spark: SparkSession, base_path: str) -> DataFrame:
+    """The delivered CSV text of the shared landing folder, one row per line."""
+    return read_table(spark, base_path, "landing_lines")
+
+
+def route_files(spark: SparkSession, base_path: str) -> DataFrame:
+    """Each delivered file with the feed its name routes it to."""
+    return landing.route_files(delivered_lines(spark, base_path))
+
+
+def infer_feed_schema(spark: SparkSession, base_path: str) -> DataFrame:
+    """Each feed's column list from its earliest file, with the count of files that disagree."""
+    return landing.infer_feed_schema(landing.parse_lines(delivered_lines(spark, base_path)))
+
+
+def _landed(spark: SparkSession, base_path: str) -> Lander:
+    lander = Lander(spark, scratch_path(spark, "landing"))
+    lander.run(delivered_lines(spark, base_path))
+    return lander
+
+
+def land_feeds(spark: SparkSession, base_path: str) -> DataFrame:
+    """Land every feed from the landing folder in one run; one report row per routed file."""
+    return _landed(spark, base_path).progress().drop("run")
+
+
+def land_cust_info(spark: SparkSession, base_path: str) -> DataFrame:
+    """Raw CRM customer rows landed from the landing folder."""
+    return _landed(spark, base_path).raw_table("cust_info")
+
+
+def land_prd_info(spark: SparkSession, base_path: str) -> DataFrame:
+    """Raw CRM product rows landed from the landing folder."""
+    return _landed(spark, base_path).raw_table("prd_info")
+
+
+def land_sales_details(spark: SparkSession, base_path: str) -> DataFrame:
+    """Raw CRM sales rows landed from the landing folder."""
+    return _landed(spark, base_path).raw_table("sales_details")
+
+
+def land_loc_a101(spark: SparkSession, base_path: str) -> DataFrame:
+    """Raw ERP location rows landed from the landing folder."""
+    return _landed(spark, base_path).raw_table("LOC_A101")
+
+
+def land_cust_az12(spark: SparkSession, base_path: str) -> DataFrame:
+    """Raw ERP customer rows landed from the landing folder."""
+    return _landed(spark, base_path).raw_table("CUST_AZ12")
+
+
+def land_px_cat_g1v2(spark: SparkSession, base_path: str) -> DataFrame:
+    """Raw ERP category rows landed from the landing folder."""
+    return _landed(spark, base_path).raw_table("PX_CAT_G1V2")
+
+
+def quarantine_malformed_lines(spark: SparkSession, base_path: str) -> DataFrame:
+    """Malformed data lines of accepted files, kept with their text."""
+    return _landed(spark, base_path).quarantine()
+
+
+RESUME_CUTOFF = dt.datetime(2025, 1, 1)
+
+
+def resume_landing(spark: SparkSession, base_path: str) -> DataFrame:
+    """Land in two runs split at 2025-01-01, then once more with nothing new; files and rows per feed."""
+    lines = delivered_lines(spark, base_path)
+    lander = Lander(spark, scratch_path(spark, "landing"))
+    lander.run(lines.filter(F.col("arrived_at") < F.lit(RESUME_CUTOFF)))
+    lander.run(lines)
+    lander.run(lines)
+    parts = [lander.raw_table(f.feed).groupBy().agg(F.countDistinct("file_name").alias("files"),
+                                                     F.count(F.lit(1)).alias("rows"))
+             .select(F.lit(f.feed).alias("feed"), "files", "rows") for f in FEEDS]
+    return _union(parts).filter(F.col("files") > 0)
