@@ -11,7 +11,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from starmart.operators import quality_io
+from starmart.operators import quality_io, sketches
 from starmart.plans import gold, reports, silver
 from starmart.session import scratch_path
 from starmart.sources import landing
@@ -427,3 +427,41 @@ def resume_landing(spark: SparkSession, base_path: str) -> DataFrame:
                                                      F.count(F.lit(1)).alias("rows"))
              .select(F.lit(f.feed).alias("feed"), "files", "rows") for f in FEEDS]
     return _union(parts).filter(F.col("files") > 0)
+
+
+# ------------------------------------------------------------------ fixed-memory estimates
+
+def approx_distinct_customers_by_month(spark: SparkSession, base_path: str) -> DataFrame:
+    """Estimated distinct buying customers per order month, a few kilobytes of sketch per month."""
+    sales = Warehouse(spark, base_path).sales
+    known = sales.filter(F.col("sls_order_dt").isNotNull() & F.col("sls_cust_id").isNotNull())
+    return (known.groupBy(reports.month_of("sls_order_dt").alias("month"))
+            .agg(sketches.approx_distinct("sls_cust_id").alias("customers")))
+
+
+SALES_QUANTILES = (0.5, 0.9, 0.99)
+
+
+def approx_sales_quantiles(spark: SparkSession, base_path: str) -> DataFrame:
+    """Median, 90th and 99th percentile of the repaired line amount per product line."""
+    w = Warehouse(spark, base_path)
+    fact = reports.with_product(w.fact_sales_current, w.dim_products, "product_line")
+    return sketches.approx_quantiles(fact.filter(F.col("sales_amount").isNotNull()), "product_line",
+                                     "sales_amount", SALES_QUANTILES)
+
+
+def heavy_hitter_products(spark: SparkSession, base_path: str) -> DataFrame:
+    """Product numbers holding at least 1% of all sales lines, from one bounded-memory pass."""
+    return sketches.heavy_hitters(Warehouse(spark, base_path).sales, "sls_prd_key", support=0.01)
+
+
+SAMPLE_FRACTION = 0.01
+SAMPLE_SEED = 20240101
+
+
+def sample_sales_by_month(spark: SparkSession, base_path: str) -> DataFrame:
+    """A reproducible 1% sample of sales lines; each line is kept independently, so every order month
+    (the stratum, NULL dates included) keeps about 1% of its lines."""
+    sales = Warehouse(spark, base_path).sales
+    return sketches.bernoulli_sample(sales, SAMPLE_FRACTION, SAMPLE_SEED).select(
+        "sls_ord_num", "sls_prd_key", "sls_cust_id", "sls_order_dt", "sls_sales", "sls_quantity")
