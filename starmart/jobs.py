@@ -11,7 +11,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from starmart.operators import quality_io, sketches
+from starmart.operators import graph, quality_io, similarity, sketches
 from starmart.plans import gold, reports, silver
 from starmart.session import scratch_path
 from starmart.sources import landing
@@ -465,3 +465,29 @@ def sample_sales_by_month(spark: SparkSession, base_path: str) -> DataFrame:
     sales = Warehouse(spark, base_path).sales
     return sketches.bernoulli_sample(sales, SAMPLE_FRACTION, SAMPLE_SEED).select(
         "sls_ord_num", "sls_prd_key", "sls_cust_id", "sls_order_dt", "sls_sales", "sls_quantity")
+
+
+# ------------------------------------------------------------------ identity resolution
+
+def customer_identity_clusters(spark: SparkSession, base_path: str) -> DataFrame:
+    """Customer ids and customer numbers linked through shared CRM rows, grouped into clusters."""
+    customers = Warehouse(spark, base_path).customers
+    edges = (customers.filter(F.col("cst_id").isNotNull() & F.col("cst_key").isNotNull() & (F.col("cst_key") != ""))
+             .select(F.concat(F.lit("id:"), F.col("cst_id").cast("string")).alias("src"),
+                     F.concat(F.lit("key:"), F.col("cst_key")).alias("dst")))
+    components = graph.connected_components(edges)
+    sizes = components.groupBy("component").agg(F.count(F.lit(1)).alias("size"))
+    return components.join(sizes, "component").select("node", F.col("component").alias("cluster"), "size")
+
+
+NAME_SIMILARITY = 0.8
+
+
+def near_duplicate_customers(spark: SparkSession, base_path: str) -> DataFrame:
+    """Pairs of current customers with the same birth date and names at least 80% alike (3-gram Jaccard)."""
+    dim = Warehouse(spark, base_path).dim_customers.filter(F.col("birthdate").isNotNull())
+    name = F.trim(F.lower(F.concat(F.coalesce("first_name", F.lit("")), F.lit(" "), F.coalesce("last_name", F.lit("")))))
+    items = dim.select("customer_key", "birthdate", similarity.char_ngrams(name, 3).alias("grams"))
+    pairs = similarity.similar_pairs(items, "customer_key", "birthdate", "grams", NAME_SIMILARITY)
+    return pairs.select(F.col("key_a").alias("customer_key_a"), F.col("key_b").alias("customer_key_b"),
+                        "similarity")
