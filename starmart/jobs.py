@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starmart.operators import graph, quality_io, similarity, sketches
-from starmart.plans import gold, reports, silver
+from starmart.plans import gold, models, reports, silver
 from starmart.session import scratch_path
 from starmart.sources import landing
 from starmart.sources.feeds import FEEDS, read_table
@@ -491,3 +491,27 @@ def near_duplicate_customers(spark: SparkSession, base_path: str) -> DataFrame:
     pairs = similarity.similar_pairs(items, "customer_key", "birthdate", "grams", NAME_SIMILARITY)
     return pairs.select(F.col("key_a").alias("customer_key_a"), F.col("key_b").alias("customer_key_b"),
                         "similarity")
+
+
+# ------------------------------------------------------------------ models
+
+def customer_segments(spark: SparkSession, base_path: str) -> DataFrame:
+    """Behavioural customer segments from recency, frequency and monetary value (k-means)."""
+    return models.customer_segments(reports.customer_lifetime_value(Warehouse(spark, base_path).fact_sales_current))
+
+
+def repeat_purchase_model(spark: SparkSession, base_path: str) -> DataFrame:
+    """Per customer, the predicted chance of ordering within 90 days after 2025-07-01, and what happened."""
+    return models.repeat_purchase_model(Warehouse(spark, base_path).fact_sales_current)
+
+
+def monthly_revenue_forecast(spark: SparkSession, base_path: str) -> DataFrame:
+    """Next three months' revenue per product category from its monthly history."""
+    w = Warehouse(spark, base_path)
+    return models.monthly_revenue_forecast(models.monthly_category_revenue(w.fact_sales_current, w.dim_products))
+
+
+def product_recommendations(spark: SparkSession, base_path: str) -> DataFrame:
+    """Five products per customer from co-purchase behaviour across all customers (ALS)."""
+    w = Warehouse(spark, base_path)
+    return models.product_recommendations(w.fact_sales_current, w.dim_products)
