@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from starmart.operators import graph, quality_io, similarity, sketches
 from starmart.plans import gold, models, reports, silver
+from starmart.plans.refresh import CustomerHistoryMerge, WarehouseRefresh
 from starmart.session import scratch_path
 from starmart.sources import landing
 from starmart.sources.feeds import FEEDS, read_table
@@ -515,3 +516,51 @@ def product_recommendations(spark: SparkSession, base_path: str) -> DataFrame:
     """Five products per customer from co-purchase behaviour across all customers (ALS)."""
     w = Warehouse(spark, base_path)
     return models.product_recommendations(w.fact_sales_current, w.dim_products)
+
+
+# ------------------------------------------------------------------ stateful maintenance
+
+def load_days(spark: SparkSession, base_path: str, tables: list[str]) -> list[dt.date]:
+    """The UTC days on which any row of ``tables`` landed, in order (one entry per calendar day)."""
+    days = _union([read_table(spark, base_path, t).select(F.to_date("loaded_at").alias("d")) for t in tables])
+    return [r.d for r in days.distinct().orderBy("d").collect()]
+
+
+def load_windows(days: list[dt.date], months: int) -> list[dt.date]:
+    """The last load day of each window of ``months`` calendar months, in order."""
+    ends = {}
+    for d in days:
+        ends[(d.year, (d.month - 1) // months)] = d
+    return [ends[k] for k in sorted(ends)]
+
+
+REFRESH_WINDOW_MONTHS = 6
+
+
+def refresh_warehouse(spark: SparkSession, base_path: str) -> DataFrame:
+    """Refresh all published tables load window by load window, then once more with nothing new.
+
+    Every keyed step replays the one-refresh-per-load-day semantics internally, so the published
+    tables are the same whatever the window; windows of six months keep the number of runs small.
+    """
+    refresh = WarehouseRefresh(spark, base_path, scratch_path(spark, "warehouse"))
+    ends = load_windows(load_days(spark, base_path, [f.table for f in FEEDS]), REFRESH_WINDOW_MONTHS)
+    for end in ends:
+        refresh.run(end)
+    refresh.run(ends[-1])
+    return refresh.row_counts()
+
+
+def merge_customer_changes(spark: SparkSession, base_path: str) -> DataFrame:
+    """Customer type 2 history merged one load window at a time, with the last window replayed."""
+    w = Warehouse(spark, base_path)
+    merge = CustomerHistoryMerge(spark, scratch_path(spark, "customer-merge"))
+    ends = load_windows(load_days(spark, base_path, ["crm_cust_info", "erp_cust_az12", "erp_loc_a101"]),
+                        REFRESH_WINDOW_MONTHS)
+    windows = list(zip([None] + ends[:-1], ends))
+    for start, end in windows + windows[-1:]:
+        def window(df, start=start, end=end):
+            day = F.to_date("dwh_create_date")
+            return df.filter((day <= F.lit(end)) & ((day > F.lit(start)) if start else F.lit(True)))
+        merge.run(window(w.customers), window(w.demographics), window(w.locations))
+    return merge.history()
