@@ -424,10 +424,12 @@ def resume_landing(spark: SparkSession, base_path: str) -> DataFrame:
     lander.run(lines.filter(F.col("arrived_at") < F.lit(RESUME_CUTOFF)))
     lander.run(lines)
     lander.run(lines)
-    parts = [lander.raw_table(f.feed).groupBy().agg(F.countDistinct("file_name").alias("files"),
-                                                     F.count(F.lit(1)).alias("rows"))
-             .select(F.lit(f.feed).alias("feed"), "files", "rows") for f in FEEDS]
-    return _union(parts).filter(F.col("files") > 0)
+    files = (lander.progress().filter(F.col("status") == "landed").groupBy("feed")
+             .agg(F.count(F.lit(1)).alias("files")))
+    rows = _union([lander.raw_table(f.feed).groupBy().agg(F.count(F.lit(1)).alias("rows"))
+                   .select(F.lit(f.feed).alias("feed"), "rows") for f in FEEDS])
+    return files.join(rows, "feed", "left").select("feed", F.col("files").cast("bigint"),
+                                                   F.coalesce("rows", F.lit(0)).cast("bigint").alias("rows"))
 
 
 # ------------------------------------------------------------------ fixed-memory estimates

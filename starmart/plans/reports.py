@@ -430,10 +430,10 @@ def unmapped_code_report(customers_raw: DataFrame, products_raw: DataFrame, demo
                 .groupBy(F.lit(name).alias("column_name"), v.alias("raw_value"))
                 .agg(F.count(F.lit(1)).alias("rows")))
 
-    parts = [unmapped(customers_raw, "cst_marital_status", MARITAL_STATUS, "crm_cust_info.cst_marital_status"),
-             unmapped(customers_raw, "cst_gndr", CRM_GENDER, "crm_cust_info.cst_gndr"),
-             unmapped(products_raw, "prd_line", PRODUCT_LINE, "crm_prd_info.prd_line"),
-             unmapped(demographics_raw, "gen", ERP_GENDER, "erp_cust_az12.gen")]
+    parts = [unmapped(customers_raw, "cst_marital_status", MARITAL_STATUS, "cst_marital_status"),
+             unmapped(customers_raw, "cst_gndr", CRM_GENDER, "cst_gndr"),
+             unmapped(products_raw, "prd_line", PRODUCT_LINE, "prd_line"),
+             unmapped(demographics_raw, "gen", ERP_GENDER, "gen")]
     out = parts[0]
     for p in parts[1:]:
         out = out.unionByName(p)

@@ -47,8 +47,21 @@ def table_path(base_path: str, table: str) -> str:
 
 
 def read_table(spark: SparkSession, base_path: str, table: str) -> DataFrame:
-    """Read one stored table (Parquet) by name from a folder of tables."""
-    return spark.read.parquet(table_path(base_path, table))
+    """Read one stored table (Parquet) by name from a folder of tables.
+
+    A table stored as a few large row groups scans in fewer tasks than the session has cores, which
+    would leave the per-row cleaning work on one or two cores. Such a scan is spread over the
+    session's default parallelism by its delivered file (``source_file`` or ``file_name``, which
+    routing reads anyway, so column pruning still reaches the scan and a retried task sees the same
+    rows); tables without one are spread round-robin. A scan that already has enough splits, as any
+    large table does, is left alone.
+    """
+    df = spark.read.parquet(table_path(base_path, table))
+    cores = spark.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < cores:
+        by_file = [c for c in ("source_file", "file_name") if c in df.columns]
+        df = df.repartition(cores, *by_file[:1]) if by_file else df.repartition(cores)
+    return df
 
 
 def routed(raw: DataFrame, table: str) -> DataFrame:
