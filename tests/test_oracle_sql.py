@@ -30,8 +30,8 @@ def duck(data_dir):
     con = duckdb.connect()
     con.execute("SET TimeZone = 'UTC'")
     folder = f"{data_dir}/sf0.01"
-    for f in FEEDS:
-        con.execute(f"CREATE VIEW {f.table} AS SELECT * FROM read_parquet('{folder}/{f.table}.parquet')")
+    for table in [f.table for f in FEEDS] + ["landing_lines"]:
+        con.execute(f"CREATE VIEW {table} AS SELECT * FROM read_parquet('{folder}/{table}.parquet')")
     return con
 
 
