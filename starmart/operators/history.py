@@ -64,7 +64,8 @@ def rejection_counts(df: DataFrame, keys: Sequence[str] | str, sequence: str) ->
 
 
 def scd2(changes: DataFrame, keys: Sequence[str] | str, sequence: str, track: Sequence[str] | None = None,
-         columns: Sequence[str] | None = None, prefer: Sequence[Column | str] = ()) -> DataFrame:
+         columns: Sequence[str] | None = None, prefer: Sequence[Column | str] = (),
+         unique: bool = False) -> DataFrame:
     """Type 2 history from a change feed.
 
     Per key and sequence value one row is kept: the greatest by ``prefer`` (for example the load that
@@ -72,7 +73,8 @@ def scd2(changes: DataFrame, keys: Sequence[str] | str, sequence: str, track: Se
     ``sequence``; a row opens a new version when a tracked column differs (NULL equals NULL) from the
     previous row, otherwise it updates the open version in place. A version shows its last row's
     values, starts at its first row's sequence and ends where the next version starts (NULL for the
-    last). With ``track=None`` every value column is tracked.
+    last). With ``track=None`` every value column is tracked. ``unique=True`` states that the feed
+    already holds one row per key and sequence value, which saves the reduction and its shuffle.
     """
     keys = _names(keys)
     columns = list(columns or changes.columns)
@@ -81,11 +83,15 @@ def scd2(changes: DataFrame, keys: Sequence[str] | str, sequence: str, track: Se
     prefer_cols = [F.col(p) if isinstance(p, str) else p for p in prefer]
 
     usable = reject_nulls(changes, keys, sequence)
-    pick = F.struct(*[p.alias(f"__p{i}") for i, p in enumerate(prefer_cols)],
-                    *[F.col(c).alias(c) for c in columns])
-    one_per_seq = (usable.groupBy(*keys, F.col(sequence).alias("__seq"))
-                   .agg(F.max(pick).alias("__row"))
-                   .select(*keys, "__seq", *[F.col(f"__row.{c}").alias(f"__c_{c}") for c in values]))
+    if unique:
+        one_per_seq = usable.select(*keys, F.col(sequence).alias("__seq"),
+                                    *[F.col(c).alias(f"__c_{c}") for c in values])
+    else:
+        pick = F.struct(*[p.alias(f"__p{i}") for i, p in enumerate(prefer_cols)],
+                        *[F.col(c).alias(c) for c in columns])
+        one_per_seq = (usable.groupBy(*keys, F.col(sequence).alias("__seq"))
+                       .agg(F.max(pick).alias("__row"))
+                       .select(*keys, "__seq", *[F.col(f"__row.{c}").alias(f"__c_{c}") for c in values]))
 
     by_key = Window.partitionBy(*keys).orderBy("__seq")
     changed = None
@@ -153,29 +159,34 @@ def running_winners(df: DataFrame, keys: Sequence[str] | str, period: str, order
                           F.col("__period").alias("__from"), "__until")
 
 
-def cumulative_before(probes: DataFrame, facts: DataFrame, probe_key: str, fact_key: str,
-                      probe_time: str, fact_time: str, aggregates: dict) -> DataFrame:
-    """As-of aggregation: for each probe, running aggregates over the facts of its key strictly before it.
+def cumulative_before(probes: DataFrame, probe_key: str, probe_time: str, facts: list) -> DataFrame:
+    """As-of aggregation: for each probe, running maxima over the facts of its key strictly before it.
 
-    ``aggregates`` maps an output name to a fact column; the aggregate is a running ``max`` over that
-    column (NULL lowest). Probe and fact rows are unioned and walked once per key in time order, so
-    nothing is paired: cost is linear in probes plus facts. A probe time of NULL means "after all
-    facts". Facts should already be reduced (for example to one row per key and day).
+    ``facts`` is a list of ``(frame, key, time, {output name: column})``; each output is the running
+    ``max`` (NULL lowest) of that column over its own frame. Probes and every fact frame are unioned
+    and walked once per key in time order, so nothing is paired and several lookups on the same key
+    share one shuffle. A probe time of NULL means "after all facts". Facts should already be reduced
+    (for example to one row per key and day).
     """
     probe_cols = probes.columns
-    far = F.lit("9999-12-31").cast(facts.schema[fact_time].dataType)
-    p = probes.select(F.col(probe_key).alias("__k"), F.coalesce(F.col(probe_time), far).alias("__t"),
-                      F.lit(0).alias("__is_fact"),
-                      F.struct(*[F.col(c) for c in probe_cols]).alias("__probe"),
-                      *[F.lit(None).cast(facts.schema[src].dataType).alias(name)
-                        for name, src in aggregates.items()])
-    f = facts.select(F.col(fact_key).alias("__k"), F.col(fact_time).alias("__t"), F.lit(1).alias("__is_fact"),
-                     F.lit(None).cast(p.schema["__probe"].dataType).alias("__probe"),
-                     *[F.col(src).alias(name) for name, src in aggregates.items()])
+    time_type = facts[0][0].schema[facts[0][2]].dataType
+    outputs = {name: frame.schema[src].dataType for frame, _, _, aggs in facts for name, src in aggs.items()}
+    far = F.lit("9999-12-31").cast(time_type)
+    parts = [probes.select(F.col(probe_key).alias("__k"), F.coalesce(F.col(probe_time), far).alias("__t"),
+                           F.lit(0).alias("__is_fact"), F.struct(*[F.col(c) for c in probe_cols]).alias("__probe"),
+                           *[F.lit(None).cast(t).alias(n) for n, t in outputs.items()])]
+    probe_type = parts[0].schema["__probe"].dataType
+    for frame, key, time_col, aggs in facts:
+        parts.append(frame.select(F.col(key).alias("__k"), F.col(time_col).alias("__t"), F.lit(1).alias("__is_fact"),
+                                  F.lit(None).cast(probe_type).alias("__probe"),
+                                  *[(F.col(aggs[n]) if n in aggs else F.lit(None).cast(t)).alias(n)
+                                    for n, t in outputs.items()]))
+    unioned = parts[0]
+    for part in parts[1:]:
+        unioned = unioned.unionByName(part)
     # At equal times the probe sorts first, so facts of the probe's own time are not "before" it.
     w = (Window.partitionBy("__k").orderBy("__t", "__is_fact")
          .rowsBetween(Window.unboundedPreceding, 0))
-    walked = p.unionByName(f).select(
-        "__is_fact", "__probe", *[F.max(name).over(w).alias(name) for name in aggregates])
+    walked = unioned.select("__is_fact", "__probe", *[F.max(n).over(w).alias(n) for n in outputs])
     return walked.filter(F.col("__is_fact") == 0).select(
-        *[F.col(f"__probe.{c}").alias(c) for c in probe_cols], *aggregates.keys())
+        *[F.col(f"__probe.{c}").alias(c) for c in probe_cols], *outputs.keys())

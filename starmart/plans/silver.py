@@ -209,8 +209,8 @@ def customer_history(customers: DataFrame, demographics: DataFrame, locations: D
        ERP rows landed before the successor's day (all ERP rows for the current winner).
     2. Among the ERP matches of that refresh the greatest unified row is kept. Its ERP part is the
        greatest (gender, birth date) over demographics rows and the greatest country over location
-       rows, so both are running maxima over per-day summaries (``cumulative_before``) and no
-       demographics x location product is ever formed.
+       rows, so both are running maxima over per-day summaries, walked together in one pass per
+       customer number (``cumulative_before``); no demographics x location product is ever formed.
     3. ``scd2`` over the winners ordered by change time builds the versions.
     """
     usable = H.reject_nulls(customers, "cst_id", "cst_create_date").withColumn("__day", load_day())
@@ -222,10 +222,10 @@ def customer_history(customers: DataFrame, demographics: DataFrame, locations: D
     loc_daily = (locations.filter(F.col("cid").isNotNull())
                  .groupBy("cid", load_day().alias("__day"))
                  .agg(F.max("cntry").alias("__cntry")))
-    with_demo = H.cumulative_before(winners, demo_daily, "cst_key", "cid", "__until", "__day",
-                                    {"__bdate": "__bdate", "__gen_bdate": "__gen_bdate"})
-    with_loc = H.cumulative_before(with_demo, loc_daily, "cst_key", "cid", "__until", "__day",
-                                   {"__cntry": "__cntry"})
+    with_loc = H.cumulative_before(winners, "cst_key", "__until", [
+        (demo_daily, "cid", "__day", {"__bdate": "__bdate", "__gen_bdate": "__gen_bdate"}),
+        (loc_daily, "cid", "__day", {"__cntry": "__cntry"}),
+    ])
     crm_unknown = F.col("cst_gndr") == UNKNOWN
     unified = with_loc.select(
         F.col("cst_id").alias("customer_key"),
@@ -240,7 +240,9 @@ def customer_history(customers: DataFrame, demographics: DataFrame, locations: D
         F.col("__cntry").alias("country"),
         F.col("dwh_create_date").alias("change_timestamp"),
     )
-    return H.scd2(unified, "customer_key", "change_timestamp", CUSTOMER_TRACKED, UNIFIED_CUSTOMER_COLUMNS)
+    # one winner per key and day, and winners of different days never share a load stamp
+    return H.scd2(unified, "customer_key", "change_timestamp", CUSTOMER_TRACKED, UNIFIED_CUSTOMER_COLUMNS,
+                  unique=True)
 
 
 def product_history(products: DataFrame, categories: DataFrame) -> DataFrame:
