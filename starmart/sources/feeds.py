@@ -42,6 +42,21 @@ BY_FEED = {f.feed: f for f in FEEDS}
 LANDING_COLUMNS = ("source_file", "loaded_at")
 
 
+LANDING_LINES_SCHEMA = "file_name string, line_no int, line string, arrived_at timestamp"
+
+
+def stored_schema(table: str) -> str | None:
+    """The fixed layout of a landed table (every source column as text plus the landing columns).
+
+    Reading with it skips schema inference from the Parquet footers; other tables are inferred.
+    """
+    if table in BY_TABLE:
+        return ", ".join(f"{c} string" for c in BY_TABLE[table].columns) + ", source_file string, loaded_at timestamp"
+    if table == "landing_lines":
+        return LANDING_LINES_SCHEMA
+    return None
+
+
 def table_path(base_path: str, table: str) -> str:
     return f"{base_path.rstrip('/')}/{table}.parquet"
 
@@ -56,7 +71,9 @@ def read_table(spark: SparkSession, base_path: str, table: str) -> DataFrame:
     rows); tables without one are spread round-robin. A scan that already has enough splits, as any
     large table does, is left alone.
     """
-    df = spark.read.parquet(table_path(base_path, table))
+    schema = stored_schema(table)
+    reader = spark.read.schema(schema) if schema else spark.read
+    df = reader.parquet(table_path(base_path, table))
     cores = spark.sparkContext.defaultParallelism
     if df.rdd.getNumPartitions() < cores:
         by_file = [c for c in ("source_file", "file_name") if c in df.columns]
