@@ -28,6 +28,7 @@ from __future__ import annotations
 
 import datetime as dt
 import json
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -118,27 +119,34 @@ class WarehouseRefresh:
         quality = {}
         new_rows = 0
 
-        for table, (raw_table, cleaner) in APPENDED.items():
+        def append(item):
+            table, (raw_table, cleaner) = item
             raw = _day_window(read_feed(self.spark, self.source, raw_table), after, through_day)
             cleaned = cleaner(raw).withColumn("load_date", F.to_date("dwh_create_date"))
             observed, observation = observe_rules(cleaned, table, silver.rules_for(table))
             (observed.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
              .partitionBy("load_date").parquet(self.path(table)))
-            metrics = observation.get
-            new_rows += int(metrics["rows"])
-            quality[table] = {k: int(v) for k, v in metrics.items()}
+            return table, {k: int(v) for k, v in observation.get.items()}
+
+        # the five appends are independent: submit their jobs together
+        with ThreadPoolExecutor(max_workers=len(APPENDED)) as pool:
+            for table, metrics in pool.map(append, APPENDED.items()):
+                quality[table] = metrics
+                new_rows += metrics["rows"]
 
         product_raw = _day_window(read_feed(self.spark, self.source, "crm_prd_info"), None, through_day)
         new_products = _day_window(read_feed(self.spark, self.source, "crm_prd_info"), after, through_day).count()
         new_rows += new_products
+        products_changed = run_id == 0 or new_products > 0 or quality["clean_categories"]["rows"] > 0
 
         if new_rows or run_id == 0:
-            products = silver.clean_products(product_raw)
-            observed, observation = observe_rules(products, "clean_products", silver.rules_for("clean_products"))
-            observed.write.mode("overwrite").parquet(self.path("clean_products"))
-            quality["clean_products"] = {k: int(v) for k, v in observation.get.items()}
+            if products_changed:
+                products = silver.clean_products(product_raw)
+                observed, observation = observe_rules(products, "clean_products", silver.rules_for("clean_products"))
+                observed.write.mode("overwrite").parquet(self.path("clean_products"))
+                quality["clean_products"] = {k: int(v) for k, v in observation.get.items()}
             self._merge_latest_customers(after, through_day)
-            self._rebuild()
+            self._rebuild(products_changed)
 
         self._commit(run_id, through_day, quality)
         return quality
@@ -161,21 +169,35 @@ class WarehouseRefresh:
         (self.spark.read.parquet(staging).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
          .partitionBy("bucket").parquet(self.path("latest_customers")))
 
-    def _rebuild(self) -> None:
+    def _write_all(self, tables: dict) -> None:
+        """Write independent tables; their jobs are submitted together so small stages overlap."""
+        def write(item):
+            name, build = item
+            build().write.mode("overwrite").parquet(self.path(name))
+
+        with ThreadPoolExecutor(max_workers=max(1, len(tables))) as pool:
+            list(pool.map(write, tables.items()))
+
+    def _rebuild(self, products_changed: bool = True) -> None:
         t = self.table
-        latest = t("latest_customers")
-        unified_c = silver.unify_customers(latest, t("clean_demographics"), t("clean_locations"))
-        unified_c.write.mode("overwrite").parquet(self.path("unify_customers"))
-        unified_p = silver.unify_products(t("clean_products"), t("clean_categories"))
-        unified_p.write.mode("overwrite").parquet(self.path("unify_products"))
-        silver.customer_history(t("clean_customers"), t("clean_demographics"), t("clean_locations")) \
-            .write.mode("overwrite").parquet(self.path("customer_history"))
-        silver.product_history(t("clean_products"), t("clean_categories")) \
-            .write.mode("overwrite").parquet(self.path("product_history"))
-        ch, ph = t("customer_history"), t("product_history")
-        gold.fact_sales(t("clean_sales"), ch, ph).write.mode("overwrite").parquet(self.path("fact_sales"))
-        gold.dim_customers(ch).write.mode("overwrite").parquet(self.path("dim_customers"))
-        gold.dim_products(ph).write.mode("overwrite").parquet(self.path("dim_products"))
+        silver_tables = {
+            "unify_customers": lambda: silver.unify_customers(t("latest_customers"), t("clean_demographics"),
+                                                              t("clean_locations")),
+            "customer_history": lambda: silver.customer_history(t("clean_customers"), t("clean_demographics"),
+                                                                t("clean_locations")),
+        }
+        if products_changed:
+            silver_tables["unify_products"] = lambda: silver.unify_products(t("clean_products"), t("clean_categories"))
+            silver_tables["product_history"] = lambda: silver.product_history(t("clean_products"),
+                                                                              t("clean_categories"))
+        self._write_all(silver_tables)
+        gold_tables = {
+            "fact_sales": lambda: gold.fact_sales(t("clean_sales"), t("customer_history"), t("product_history")),
+            "dim_customers": lambda: gold.dim_customers(t("customer_history")),
+        }
+        if products_changed:
+            gold_tables["dim_products"] = lambda: gold.dim_products(t("product_history"))
+        self._write_all(gold_tables)
 
     def _commit(self, run_id: int, through_day: dt.date, quality: dict) -> None:
         catalog = {name: {"layer": layer, "comment": comment} for name, (layer, comment) in TABLES.items()}
