@@ -172,12 +172,17 @@ def cumulative_before(probes: DataFrame, probe_key: str, probe_time: str, facts:
     time_type = facts[0][0].schema[facts[0][2]].dataType
     outputs = {name: frame.schema[src].dataType for frame, _, _, aggs in facts for name, src in aggs.items()}
     far = F.lit("9999-12-31").cast(time_type)
+    # a probe without key matches no fact; keeping it out of the walk keeps NULL keys from
+    # piling up in one window partition
+    keyless = probes.filter(F.col(probe_key).isNull()).select(
+        *probe_cols, *[F.lit(None).cast(t).alias(n) for n, t in outputs.items()])
+    probes = probes.filter(F.col(probe_key).isNotNull())
     parts = [probes.select(F.col(probe_key).alias("__k"), F.coalesce(F.col(probe_time), far).alias("__t"),
                            F.lit(0).alias("__is_fact"), F.struct(*[F.col(c) for c in probe_cols]).alias("__probe"),
                            *[F.lit(None).cast(t).alias(n) for n, t in outputs.items()])]
     probe_type = parts[0].schema["__probe"].dataType
     for frame, key, time_col, aggs in facts:
-        parts.append(frame.select(F.col(key).alias("__k"), F.col(time_col).alias("__t"), F.lit(1).alias("__is_fact"),
+        parts.append(frame.filter(F.col(key).isNotNull()).select(F.col(key).alias("__k"), F.col(time_col).alias("__t"), F.lit(1).alias("__is_fact"),
                                   F.lit(None).cast(probe_type).alias("__probe"),
                                   *[(F.col(aggs[n]) if n in aggs else F.lit(None).cast(t)).alias(n)
                                     for n, t in outputs.items()]))
@@ -188,5 +193,6 @@ def cumulative_before(probes: DataFrame, probe_key: str, probe_time: str, facts:
     w = (Window.partitionBy("__k").orderBy("__t", "__is_fact")
          .rowsBetween(Window.unboundedPreceding, 0))
     walked = unioned.select("__is_fact", "__probe", *[F.max(n).over(w).alias(n) for n in outputs])
-    return walked.filter(F.col("__is_fact") == 0).select(
+    found = walked.filter(F.col("__is_fact") == 0).select(
         *[F.col(f"__probe.{c}").alias(c) for c in probe_cols], *outputs.keys())
+    return found.unionByName(keyless)
