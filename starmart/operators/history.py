@@ -65,7 +65,7 @@ def rejection_counts(df: DataFrame, keys: Sequence[str] | str, sequence: str) ->
 
 def scd2(changes: DataFrame, keys: Sequence[str] | str, sequence: str, track: Sequence[str] | None = None,
          columns: Sequence[str] | None = None, prefer: Sequence[Column | str] = (),
-         unique: bool = False) -> DataFrame:
+         unique: bool = False, split_hot_keys: bool = True) -> DataFrame:
     """Type 2 history from a change feed.
 
     Per key and sequence value one row is kept: the greatest by ``prefer`` (for example the load that
@@ -75,6 +75,11 @@ def scd2(changes: DataFrame, keys: Sequence[str] | str, sequence: str, track: Se
     values, starts at its first row's sequence and ends where the next version starts (NULL for the
     last). With ``track=None`` every value column is tracked. ``unique=True`` states that the feed
     already holds one row per key and sequence value, which saves the reduction and its shuffle.
+
+    With ``split_hot_keys`` (the default) a key's rows may spread over several tasks
+    (``_versions_split``), so one key holding a large share of the feed does not land in one task.
+    Callers whose keys are known to stay small (for example one row per key and load day) can turn
+    it off and save the extra shuffles.
     """
     keys = _names(keys)
     columns = list(columns or changes.columns)
@@ -93,6 +98,9 @@ def scd2(changes: DataFrame, keys: Sequence[str] | str, sequence: str, track: Se
                        .agg(F.max(pick).alias("__row"))
                        .select(*keys, "__seq", *[F.col(f"__row.{c}").alias(f"__c_{c}") for c in values]))
 
+    if split_hot_keys:
+        return _versions_split(one_per_seq, keys, values, track, columns)
+
     by_key = Window.partitionBy(*keys).orderBy("__seq")
     changed = None
     for t in track:
@@ -111,6 +119,78 @@ def scd2(changes: DataFrame, keys: Sequence[str] | str, sequence: str, track: Se
                       F.col(START), F.col(END))
 
 
+def _versions_split(rows: DataFrame, keys: list, values: list, track: list, columns: list,
+                    partitions: int | None = None) -> DataFrame:
+    """Type 2 versions from one row per key and ``__seq``, with no per-key window.
+
+    1. Rows are range-partitioned on (key, sequence); a hot key covers several contiguous ranges.
+    2. Inside a range, ``lag`` gives each row its predecessor; the first row of a key in a range takes
+       the last row of the previous range when that row has the same key (one row per range).
+    3. A changed row opens a version. Version numbers are running sums of those flags inside the
+       range plus, for keys that started in an earlier range, the flags of those earlier ranges
+       (a table with at most two rows per range).
+    4. Versions are aggregated by (key, version number), and each version ends where version + 1
+       starts, found by an equi-join instead of a window over the key.
+    """
+    spark = rows.sparkSession
+    partitions = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
+    tcols = [f"__c_{t}" for t in track]
+    ranged = (rows.repartitionByRange(partitions, *[F.col(k) for k in keys], F.col("__seq"))
+              .withColumn("__pid", F.spark_partition_id()))
+    ranged = ranged.checkpoint()  # the range boundaries and partition ids are read several times below
+
+    # last row of every range: the predecessor of the next range's first row
+    last = (ranged.groupBy("__pid")
+            .agg(F.max(F.struct(*[F.col(k) for k in keys], F.col("__seq"), *[F.col(c) for c in tcols])).alias("__l"))
+            .select((F.col("__pid") + 1).alias("__pid"),
+                    *[F.col(f"__l.{k}").alias(f"__bk_{k}") for k in keys],
+                    *[F.col(f"__l.{c}").alias(f"__b{c}") for c in tcols]))
+    in_range = Window.partitionBy("__pid", *keys).orderBy("__seq")
+    with_prev = ranged.select(
+        "*", F.row_number().over(in_range).alias("__rn"),
+        *[F.lag(c).over(in_range).alias(f"__prev{c}") for c in tcols])
+    joined = with_prev.join(F.broadcast(last), "__pid", "left")
+    same_key = None
+    for k in keys:
+        eq = F.col(k).eqNullSafe(F.col(f"__bk_{k}"))
+        same_key = eq if same_key is None else (same_key & eq)
+    has_prev = (F.col("__rn") > 1) | F.coalesce(same_key, F.lit(False))
+    changed = None
+    for c in tcols:
+        prev = F.when(F.col("__rn") > 1, F.col(f"__prev{c}")).otherwise(F.col(f"__b{c}"))
+        diff = ~F.col(c).eqNullSafe(prev)
+        changed = diff if changed is None else (changed | diff)
+    flagged = joined.withColumn("__new", F.when(~has_prev | changed, 1).otherwise(0)).select(
+        *keys, "__seq", "__pid", "__new", *[F.col(f"__c_{v}") for v in values])
+    local = flagged.withColumn("__local", F.sum("__new").over(in_range.rowsBetween(Window.unboundedPreceding, 0)))
+
+    # keys that can span ranges are the first and last key of each range
+    ends = (ranged.groupBy("__pid")
+            .agg(F.min(F.struct(*keys)).alias("__first"), F.max(F.struct(*keys)).alias("__lastk")))
+    edge_keys = (ends.select("__pid", F.explode(F.array("__first", "__lastk")).alias("__k"))
+                 .select("__pid", *[F.col(f"__k.{k}").alias(k) for k in keys]).distinct())
+    edge_flags = (flagged.join(F.broadcast(edge_keys), ["__pid", *keys], "left_semi")
+                  .groupBy("__pid", *keys).agg(F.sum("__new").alias("__flags")))
+    offsets = edge_flags.select(
+        "__pid", *keys,
+        F.coalesce(F.sum("__flags").over(Window.partitionBy(*keys).orderBy("__pid")
+                                         .rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)).alias("__off"))
+    numbered = (local.join(F.broadcast(offsets), ["__pid", *keys], "left")
+                .withColumn("__ver", F.col("__local") + F.coalesce(F.col("__off"), F.lit(0))))
+
+    last_row = F.struct(F.col("__seq"), *[F.col(f"__c_{c}").alias(c) for c in values])
+    versions = (numbered.groupBy(*keys, "__ver")
+                .agg(F.min("__seq").alias(START), F.max(last_row).alias("__last")))
+    following = versions.select(*[F.col(k).alias(f"__n_{k}") for k in keys],
+                                (F.col("__ver") - 1).alias("__n_ver"), F.col(START).alias(END))
+    cond = F.col("__ver") == F.col("__n_ver")
+    for k in keys:
+        cond = cond & (F.col(k) == F.col(f"__n_{k}"))
+    out = versions.join(following, cond, "left")
+    return out.select(*[F.col(k) if k in keys else F.col(f"__last.{k}").alias(k) for k in columns],
+                      F.col(START), F.col(END))
+
+
 def current_rows(history: DataFrame) -> DataFrame:
     """Open versions only."""
     return history.filter(F.col(END).isNull())

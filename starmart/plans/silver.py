@@ -240,9 +240,10 @@ def customer_history(customers: DataFrame, demographics: DataFrame, locations: D
         F.col("__cntry").alias("country"),
         F.col("dwh_create_date").alias("change_timestamp"),
     )
-    # one winner per key and day, and winners of different days never share a load stamp
+    # one winner per key and day, and winners of different days never share a load stamp, so a
+    # key holds at most one row per load day
     return H.scd2(unified, "customer_key", "change_timestamp", CUSTOMER_TRACKED, UNIFIED_CUSTOMER_COLUMNS,
-                  unique=True)
+                  unique=True, split_hot_keys=False)
 
 
 def product_history(products: DataFrame, categories: DataFrame) -> DataFrame:
@@ -252,4 +253,6 @@ def product_history(products: DataFrame, categories: DataFrame) -> DataFrame:
     change time is the final one: the history is ``scd2`` over the final unified products.
     """
     unified = unify_products(products, categories)
-    return H.scd2(unified, "product_key", "change_timestamp", PRODUCT_TRACKED, UNIFIED_PRODUCT_COLUMNS)
+    # a product version id gets at most one change row per load, so its window stays small
+    return H.scd2(unified, "product_key", "change_timestamp", PRODUCT_TRACKED, UNIFIED_PRODUCT_COLUMNS,
+                  split_hot_keys=False)

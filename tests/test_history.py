@@ -118,3 +118,23 @@ def test_product_history_keeps_one_open_version_per_key(spark, small):
     assert open_per_key.filter("count <> 1").count() == 0
     keys = hist.select("product_key").distinct().count()
     assert open_per_key.count() == keys
+
+
+def test_split_versions_match_single_window_on_a_hot_key(spark):
+    import random
+    rng = random.Random(3)
+    rows = []
+    # key 0 holds most rows, so it spans several ranges; tracked values repeat to form runs
+    for seq in range(600):
+        rows.append((0, seq, rng.choice(["a", "b", None]) if seq % 7 else "a", float(seq)))
+    for key in range(1, 40):
+        for seq in rng.sample(range(50), rng.randint(1, 6)):
+            rows.append((key, seq, rng.choice(["a", "b"]), float(seq)))
+    rows.append((5, 3, "z", 1.0))  # a second row for one (key, seq): the greater one is kept
+    df = spark.createDataFrame(rows, "k int, seq int, t string, v double")
+    cols = ["k", "seq", "t", "v"]
+    simple = H.scd2(df, "k", "seq", ["t"], cols, split_hot_keys=False)
+    split = H.scd2(df, "k", "seq", ["t"], cols, split_hot_keys=True)
+    assert sorted(map(tuple, simple.collect()), key=lambda r: (r[0], r[4])) == \
+        sorted(map(tuple, split.collect()), key=lambda r: (r[0], r[4]))
+    assert split.filter(F.col("k") == 0).count() > 10
