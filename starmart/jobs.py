@@ -566,3 +566,14 @@ def merge_customer_changes(spark: SparkSession, base_path: str) -> DataFrame:
             return df.filter((day <= F.lit(end)) & ((day > F.lit(start)) if start else F.lit(True)))
         merge.run(window(w.customers), window(w.demographics), window(w.locations))
     return merge.history()
+
+
+def product_dim_as_of(spark: SparkSession, base_path: str) -> DataFrame:
+    """The product dimension as it stood at 2025-01-01 00:00 UTC, from the type 2 history."""
+    return reports.product_dim_as_of(Warehouse(spark, base_path).product_history)
+
+
+def daily_quality_trend(spark: SparkSession, base_path: str) -> DataFrame:
+    """Failure rate of every quality rule per cleaned table and load day, to spot a bad delivery day."""
+    w = Warehouse(spark, base_path)
+    return reports.daily_quality_trend(cleaned_tables(w), w.as_of)

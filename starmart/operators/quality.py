@@ -41,15 +41,19 @@ def observe_rules(df: DataFrame, name: str, rules: Mapping[str, str]) -> tuple[D
     return df.observe(observation, *metrics), observation
 
 
-def failures_by(df: DataFrame, table_name: str, rules: Mapping[str, str], by: str) -> DataFrame:
-    """Per rule and value of ``by``: failing rows and all rows, keeping only groups with a failure."""
+def failures_by(df: DataFrame, table_name: str, rules: Mapping[str, str], by: str,
+                keep_passing: bool = False) -> DataFrame:
+    """Per rule and value of ``by``: failing rows and all rows (only groups with a failure unless
+    ``keep_passing``)."""
     aggs = [F.count(F.lit(1)).alias("rows")]
     for i, predicate in enumerate(rules.values()):
         aggs.append(F.count_if(~passes(predicate)).alias(f"__f{i}"))
     grouped = df.groupBy(by).agg(*aggs)
     rows = [F.struct(F.lit(name).alias("rule"), F.col(f"__f{i}").alias("failed"))
             for i, name in enumerate(rules)]
-    return (grouped.select(by, "rows", F.explode(F.array(*rows)).alias("r"))
-            .filter(F.col("r.failed") > 0)
+    exploded = grouped.select(by, "rows", F.explode(F.array(*rows)).alias("r"))
+    if not keep_passing:
+        exploded = exploded.filter(F.col("r.failed") > 0)
+    return (exploded
             .select(F.lit(table_name).alias("table_name"), F.col("r.rule").alias("rule"), F.col(by),
                     F.col("r.failed").cast("bigint").alias("failed"), F.col("rows").cast("bigint").alias("rows")))

@@ -333,6 +333,22 @@ def customer_dim_as_of(customer_versions: DataFrame, at=dt.datetime(2025, 1, 1))
     return H.as_of(customer_versions, at).drop("change_timestamp")
 
 
+def product_dim_as_of(product_versions: DataFrame, at=dt.datetime(2025, 1, 1)) -> DataFrame:
+    """The product versions valid at moment ``at`` (started at or before it, not yet ended)."""
+    return H.as_of(product_versions, at).drop("change_timestamp")
+
+
+def daily_quality_trend(cleaned: dict, as_of=silver.DEFAULT_AS_OF) -> DataFrame:
+    """Per cleaned table, rule and load day: rows, failures and failure rate, in one pass per table."""
+    out = None
+    for table, df in cleaned.items():
+        part = Q.failures_by(df.withColumn("load_date", F.to_date("dwh_create_date")), table,
+                             silver.rules_for(table, as_of), "load_date", keep_passing=True)
+        part = part.withColumn("failure_rate", F.col("failed") / F.col("rows"))
+        out = part if out is None else out.unionByName(part)
+    return out
+
+
 def customer_change_log(customer_versions: DataFrame, tracked=silver.CUSTOMER_TRACKED) -> DataFrame:
     """One row per tracked column that differs between a customer's consecutive versions."""
     w = Window.partitionBy("customer_key").orderBy(H.START)

@@ -72,3 +72,20 @@ def test_forecast_beats_the_mean_on_held_out_months(spark):
     mean = {c: sum(v for cc, m, v in rows if cc == c and m < dt.date(2025, 10, 1)) / 33 for c in ("up", "flat")}
     mean_err = sum(abs(mean[c] - v) for c, m, v in held)
     assert model_err < 0.5 * mean_err
+
+
+def test_daily_quality_trend_adds_up_to_rule_totals(spark, small):
+    from pyspark.sql import functions as F
+
+    from starmart import jobs
+    from starmart.operators.quality import rule_counts
+    from starmart.plans import silver
+    from starmart.warehouse import Warehouse
+
+    w = Warehouse(spark, small)
+    trend = jobs.daily_quality_trend(spark, small).groupBy("table_name", "rule").agg(
+        F.sum("failed").alias("failed"), F.sum("rows").alias("rows"))
+    got = {(r.table_name, r.rule): (r.failed, r.rows) for r in trend.collect()}
+    for table, df in jobs.cleaned_tables(w).items():
+        for r in rule_counts(df, table, silver.rules_for(table)).collect():
+            assert got[(table, r.rule)] == (r.failed, r.passed + r.failed)
