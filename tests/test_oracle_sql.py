@@ -25,20 +25,26 @@ def _rows(rows):
     return sorted((tuple(_norm(v) for v in r) for r in rows), key=repr)
 
 
+FOLDERS = ("sf0.01", "odd")
+
+
 @pytest.fixture(scope="module")
 def duck(data_dir):
-    con = duckdb.connect()
-    con.execute("SET TimeZone = 'UTC'")
-    folder = f"{data_dir}/sf0.01"
-    for table in [f.table for f in FEEDS] + ["landing_lines"]:
-        con.execute(f"CREATE VIEW {table} AS SELECT * FROM read_parquet('{folder}/{table}.parquet')")
-    return con
+    connections = {}
+    for folder in FOLDERS:
+        con = duckdb.connect()
+        con.execute("SET TimeZone = 'UTC'")
+        for table in [f.table for f in FEEDS] + ["landing_lines"]:
+            con.execute(f"CREATE VIEW {table} AS SELECT * FROM read_parquet('{data_dir}/{folder}/{table}.parquet')")
+        connections[folder] = con
+    return connections
 
 
+@pytest.mark.parametrize("folder", FOLDERS)
 @pytest.mark.parametrize("name", sorted(SQL))
-def test_query_matches_reference_sql(spark, duck, data_dir, name):
-    expected = _rows(duck.execute(SQL[name]).fetchall())
-    df = getattr(jobs, name)(spark, f"{data_dir}/sf0.01")
+def test_query_matches_reference_sql(spark, duck, data_dir, name, folder):
+    expected = _rows(duck[folder].execute(SQL[name]).fetchall())
+    df = getattr(jobs, name)(spark, f"{data_dir}/{folder}")
     got = _rows(df.collect())
     assert len(got) == len(expected)
     assert got == expected
