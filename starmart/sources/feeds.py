@@ -42,6 +42,10 @@ BY_FEED = {f.feed: f for f in FEEDS}
 LANDING_COLUMNS = ("source_file", "loaded_at")
 
 
+# A scan with fewer splits than this is spread before per-row work; SPREAD_PARTITIONS caps the spread.
+FEW_SPLITS = 8
+SPREAD_PARTITIONS = 64
+
 LANDING_LINES_SCHEMA = "file_name string, line_no int, line string, arrived_at timestamp"
 
 
@@ -65,19 +69,21 @@ def read_table(spark: SparkSession, base_path: str, table: str) -> DataFrame:
     """Read one stored table (Parquet) by name from a folder of tables.
 
     A table stored as a few large row groups scans in fewer tasks than the session has cores, which
-    would leave the per-row cleaning work on one or two cores. Such a scan is spread over the
-    session's default parallelism by its delivered file (``source_file`` or ``file_name``, which
-    routing reads anyway, so column pruning still reaches the scan and a retried task sees the same
-    rows); tables without one are spread round-robin. A scan that already has enough splits, as any
-    large table does, is left alone.
+    would leave the per-row cleaning work on one or two cores. A scan with fewer than
+    ``FEW_SPLITS`` splits is spread over up to ``SPREAD_PARTITIONS`` partitions by its delivered file
+    (``source_file`` or ``file_name``, which routing reads anyway, so column pruning still reaches the
+    scan and a retried task sees the same rows); tables without one are spread round-robin. Any table
+    large enough to matter has more splits than that and is left alone, so a big scan is never
+    reshuffled just to match the cluster's core count.
     """
     schema = stored_schema(table)
     reader = spark.read.schema(schema) if schema else spark.read
     df = reader.parquet(table_path(base_path, table))
-    cores = spark.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < cores:
+    target = min(spark.sparkContext.defaultParallelism, SPREAD_PARTITIONS)
+    splits = df.rdd.getNumPartitions()
+    if splits < FEW_SPLITS and splits < target:
         by_file = [c for c in ("source_file", "file_name") if c in df.columns]
-        df = df.repartition(cores, *by_file[:1]) if by_file else df.repartition(cores)
+        df = df.repartition(target, *by_file[:1]) if by_file else df.repartition(target)
     return df
 
 

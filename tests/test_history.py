@@ -138,3 +138,12 @@ def test_split_versions_match_single_window_on_a_hot_key(spark):
     assert sorted(map(tuple, simple.collect()), key=lambda r: (r[0], r[4])) == \
         sorted(map(tuple, split.collect()), key=lambda r: (r[0], r[4]))
     assert split.filter(F.col("k") == 0).count() > 10
+
+
+def test_generic_type2_on_an_event_feed(spark, data_dir):
+    events = spark.read.parquet(f"{data_dir}/sf0.01/events.parquet")
+    cols = ["user_id", "ts", "event_type", "value"]
+    for split in (True, False):
+        versions = H.scd2(events, "user_id", "ts", ["event_type"], cols, split_hot_keys=split)
+        assert versions.count() == 8016
+        assert versions.filter(F.col(H.END).isNull()).count() == events.select("user_id").distinct().count()
