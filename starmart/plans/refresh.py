@@ -38,6 +38,7 @@ from starmart.operators.quality import observe_rules
 from starmart.plans import gold, silver
 from starmart.session import exists, list_dir, read_text, write_text
 from starmart.sources.feeds import read_feed
+from starmart.sources.files import refresh_table
 
 # Tables the refresh publishes: name -> (layer, comment). Order is dependency order.
 TABLES = {
@@ -173,7 +174,8 @@ class WarehouseRefresh:
         """Write independent tables; their jobs are submitted together so small stages overlap."""
         def write(item):
             name, build = item
-            build().write.mode("overwrite").parquet(self.path(name))
+            layer, comment = TABLES[name]
+            refresh_table(build(), self.path(name), layer, comment, {"quality": layer})
 
         with ThreadPoolExecutor(max_workers=max(1, len(tables))) as pool:
             list(pool.map(write, tables.items()))
