@@ -98,7 +98,11 @@ def stream_daily_revenue(spark: SparkSession, folder: str, table: str, checkpoin
 
 def stream_quality_counts(spark: SparkSession, folders: dict, table: str, checkpoint: str,
                           files_per_batch: int = 1) -> None:
-    """Cumulative passed and failed counts per streamed table and rule, one result folder per table."""
+    """Cumulative passed and failed counts per streamed table and rule, one result folder per table.
+
+    The streams are independent, so all of them are started before any is waited on.
+    """
+    queries = []
     for raw_table, folder in folders.items():
         name, cleaner = CLEANERS[raw_table]
         rules = silver.rules_for(name)
@@ -115,8 +119,9 @@ def stream_quality_counts(spark: SparkSession, folders: dict, table: str, checkp
         def publish(batch: DataFrame, batch_id: int, path=f"{table}/{name}") -> None:
             batch.write.mode("overwrite").parquet(path)
 
-        query = (report.writeStream.outputMode("complete").foreachBatch(publish)
-                 .option("checkpointLocation", f"{checkpoint}/{name}").trigger(availableNow=True).start())
+        queries.append(report.writeStream.outputMode("complete").foreachBatch(publish)
+                       .option("checkpointLocation", f"{checkpoint}/{name}").trigger(availableNow=True).start())
+    for query in queries:
         _run(query)
 
 
