@@ -11,6 +11,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from starmart.functions.clock import utc_date, utc_instant
 from starmart.operators import graph, quality_io, similarity, sketches
 from starmart.plans import gold, models, reports, silver
 from starmart.plans.refresh import CustomerHistoryMerge, WarehouseRefresh
@@ -421,7 +422,7 @@ def resume_landing(spark: SparkSession, base_path: str) -> DataFrame:
     """Land in two runs split at 2025-01-01, then once more with nothing new; files and rows per feed."""
     lines = delivered_lines(spark, base_path)
     lander = Lander(spark, scratch_path(spark, "landing"))
-    lander.run(lines.filter(F.col("arrived_at") < F.lit(RESUME_CUTOFF)))
+    lander.run(lines.filter(F.col("arrived_at") < utc_instant(RESUME_CUTOFF)))
     lander.run(lines)
     lander.run(lines)
     files = (lander.progress().filter(F.col("status") == "landed").groupBy("feed")
@@ -524,7 +525,7 @@ def product_recommendations(spark: SparkSession, base_path: str) -> DataFrame:
 
 def load_days(spark: SparkSession, base_path: str, tables: list[str]) -> list[dt.date]:
     """The UTC days on which any row of ``tables`` landed, in order (one entry per calendar day)."""
-    days = _union([read_table(spark, base_path, t).select(F.to_date("loaded_at").alias("d")) for t in tables])
+    days = _union([read_table(spark, base_path, t).select(utc_date("loaded_at").alias("d")) for t in tables])
     return [r.d for r in days.distinct().orderBy("d").collect()]
 
 
@@ -562,7 +563,7 @@ def merge_customer_changes(spark: SparkSession, base_path: str) -> DataFrame:
     windows = list(zip([None] + ends[:-1], ends))
     for start, end in windows + windows[-1:]:
         def window(df, start=start, end=end):
-            day = F.to_date("dwh_create_date")
+            day = utc_date("dwh_create_date")
             return df.filter((day <= F.lit(end)) & ((day > F.lit(start)) if start else F.lit(True)))
         merge.run(window(w.customers), window(w.demographics), window(w.locations))
     return merge.history()

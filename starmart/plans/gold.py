@@ -10,6 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from starmart.functions.clock import utc_midnight
 from starmart.operators import history as H
 
 FACT_COLUMNS = ["order_number", "product_key", "customer_key", "order_date", "shipping_date", "due_date",
@@ -101,7 +102,7 @@ def fact_sales_point_in_time(sales: DataFrame, products: DataFrame, customer_ver
     pairs_c = (sales.filter(F.col("sls_cust_id").isNotNull() & F.col("sls_order_dt").isNotNull())
                .select("sls_cust_id", "sls_order_dt").distinct())
     hist = customer_versions.select("customer_key", "marital_status", "country", H.START, H.END)
-    at = F.col("sls_order_dt").cast("timestamp")
+    at = utc_midnight("sls_order_dt")
     known = (pairs_c.join(hist, F.col("sls_cust_id") == F.col("customer_key"))
              .filter((F.col(H.START) <= at) & (F.col(H.END).isNull() | (at < F.col(H.END))))
              .select(F.col("sls_cust_id").alias("__ck"), F.col("sls_order_dt").alias("__cd"),

@@ -33,6 +33,7 @@ from concurrent.futures import ThreadPoolExecutor
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from starmart.functions.clock import utc_date
 from starmart.operators import history as H
 from starmart.operators.quality import observe_rules
 from starmart.plans import gold, silver
@@ -70,7 +71,7 @@ BUCKETS = 16
 
 
 def _day_window(df: DataFrame, after: dt.date | None, through: dt.date, ts: str = "loaded_at") -> DataFrame:
-    day = F.to_date(F.col(ts))
+    day = utc_date(ts)
     cond = day <= F.lit(through)
     if after is not None:
         cond = cond & (day > F.lit(after))
@@ -123,7 +124,7 @@ class WarehouseRefresh:
         def append(item):
             table, (raw_table, cleaner) = item
             raw = _day_window(read_feed(self.spark, self.source, raw_table), after, through_day)
-            cleaned = cleaner(raw).withColumn("load_date", F.to_date("dwh_create_date"))
+            cleaned = cleaner(raw).withColumn("load_date", utc_date("dwh_create_date"))
             observed, observation = observe_rules(cleaned, table, silver.rules_for(table))
             (observed.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
              .partitionBy("load_date").parquet(self.path(table)))
@@ -154,8 +155,8 @@ class WarehouseRefresh:
 
     def _merge_latest_customers(self, after, through_day) -> None:
         new = self.table("clean_customers").filter(
-            (F.to_date("dwh_create_date") <= F.lit(through_day))
-            & ((F.to_date("dwh_create_date") > F.lit(after)) if after else F.lit(True)))
+            (utc_date("dwh_create_date") <= F.lit(through_day))
+            & ((utc_date("dwh_create_date") > F.lit(after)) if after else F.lit(True)))
         bucket_of = F.pmod(F.hash("cst_id"), F.lit(self.buckets))
         best = silver.latest_customers(new).withColumn("bucket", bucket_of)
         merged = best
@@ -239,7 +240,7 @@ class CustomerHistoryMerge:
     def run(self, customers: DataFrame, demographics: DataFrame, locations: DataFrame) -> None:
         """Merge one load: cleaned rows of the three feeds that landed in it."""
         for name, df in (("customers", customers), ("demographics", demographics), ("locations", locations)):
-            (df.withColumn("load_date", F.to_date("dwh_create_date")).write.mode("overwrite")
+            (df.withColumn("load_date", utc_date("dwh_create_date")).write.mode("overwrite")
              .option("partitionOverwriteMode", "dynamic").partitionBy("load_date").parquet(self.log_path(name)))
         crm_log = self._read_log("customers")
         bucket_of = F.pmod(F.hash("cst_id"), F.lit(self.buckets))

@@ -13,6 +13,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from starmart.functions import cleaning as C
+from starmart.functions.clock import utc_date, utc_instant
 from starmart.functions.codes import CRM_GENDER, ERP_GENDER, MARITAL_STATUS, PRODUCT_LINE, UNKNOWN
 from starmart.operators import history as H
 from starmart.operators import quality as Q
@@ -210,7 +211,7 @@ LAG_BANDS = (("0-1", 0, 1), ("2-7", 2, 7), ("8-30", 8, 30), ("31-90", 31, 90), (
 
 
 def late_arriving_sales(sales: DataFrame) -> DataFrame:
-    lag = F.datediff(F.to_date("dwh_create_date"), F.col("sls_order_dt"))
+    lag = F.datediff(utc_date("dwh_create_date"), F.col("sls_order_dt"))
     band = F.when(F.col("sls_order_dt").isNull(), "unknown").when(lag < 0, "future")
     for label, low, high in LAG_BANDS:
         band = band.when((lag >= low) & (lag <= high) if high is not None else (lag >= low), label)
@@ -239,7 +240,7 @@ def sales_repair_audit(raw_sales: DataFrame) -> DataFrame:
     s, _, p = silver.parsed_sales_numbers(raw_sales)
     staged = raw_sales.withColumn("__s", s).withColumn("__p", p).withColumn("__raw_order", F.col("sls_order_dt"))
     c = silver.clean_sales(staged, keep=("__s", "__p", "__raw_order"))
-    return (c.groupBy(F.to_date("dwh_create_date").alias("load_date"))
+    return (c.groupBy(utc_date("dwh_create_date").alias("load_date"))
             .agg(F.count(F.lit(1)).alias("lines"),
                  F.count_if(~F.col("sls_sales").eqNullSafe(F.col("__s"))).alias("amount_changed"),
                  F.count_if(~F.col("sls_price").eqNullSafe(F.col("__p"))).alias("price_changed"),
@@ -330,19 +331,19 @@ def referential_integrity(sales, latest, products, demographics, locations, cate
 
 
 def customer_dim_as_of(customer_versions: DataFrame, at=dt.datetime(2025, 1, 1)) -> DataFrame:
-    return H.as_of(customer_versions, at).drop("change_timestamp")
+    return H.as_of(customer_versions, utc_instant(at)).drop("change_timestamp")
 
 
 def product_dim_as_of(product_versions: DataFrame, at=dt.datetime(2025, 1, 1)) -> DataFrame:
     """The product versions valid at moment ``at`` (started at or before it, not yet ended)."""
-    return H.as_of(product_versions, at).drop("change_timestamp")
+    return H.as_of(product_versions, utc_instant(at)).drop("change_timestamp")
 
 
 def daily_quality_trend(cleaned: dict, as_of=silver.DEFAULT_AS_OF) -> DataFrame:
     """Per cleaned table, rule and load day: rows, failures and failure rate, in one pass per table."""
     out = None
     for table, df in cleaned.items():
-        part = Q.failures_by(df.withColumn("load_date", F.to_date("dwh_create_date")), table,
+        part = Q.failures_by(df.withColumn("load_date", utc_date("dwh_create_date")), table,
                              silver.rules_for(table, as_of), "load_date", keep_passing=True)
         part = part.withColumn("failure_rate", F.col("failed") / F.col("rows"))
         out = part if out is None else out.unionByName(part)
@@ -492,7 +493,7 @@ def duplicate_rows(table_name: str, raw: DataFrame) -> DataFrame:
 
 
 def daily_load_volume(table_name: str, raw: DataFrame, suffix: str) -> DataFrame:
-    return (raw.groupBy(F.to_date("loaded_at").alias("load_date"))
+    return (raw.groupBy(utc_date("loaded_at").alias("load_date"))
             .agg(F.countDistinct("source_file").alias("files"), F.count(F.lit(1)).alias("rows"),
                  F.count_if(~F.col("source_file").endswith(suffix)).alias("ignored_rows"),
                  F.count_if(F.col("source_file").contains("_r2_")).alias("resent_rows"))

@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from starmart.functions import cleaning as C
+from starmart.functions.clock import utc_date
 from starmart.functions.codes import (COUNTRY_ALIASES, CRM_GENDER, ERP_GENDER, MARITAL_STATUS, PRODUCT_LINE,
                                       UNKNOWN)
 from starmart.operators import history as H
@@ -195,7 +196,7 @@ def unify_products(products: DataFrame, categories: DataFrame) -> DataFrame:
 
 def load_day(ts_col: str = "dwh_create_date"):
     """UTC calendar day of a load stamp (the session time zone is UTC)."""
-    return F.to_date(F.col(ts_col))
+    return utc_date(ts_col)
 
 
 def customer_history(customers: DataFrame, demographics: DataFrame, locations: DataFrame) -> DataFrame:

@@ -24,6 +24,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from starmart.functions.clock import utc_date
 from starmart.operators import history as H
 from starmart.operators.quality import passes
 from starmart.plans import silver
@@ -172,7 +173,7 @@ def stream_late_line_alerts(spark: SparkSession, folder: str, table: str, checkp
     """Append one alert per landed sales file that holds lines ordered more than ``late_days`` before landing."""
     sales = silver.clean_sales(read_feed_stream(spark, folder, "crm_sales_details", files_per_batch),
                                keep=("source_file",))
-    late = F.datediff(F.to_date("dwh_create_date"), F.col("sls_order_dt")) > late_days
+    late = F.datediff(utc_date("dwh_create_date"), F.col("sls_order_dt")) > late_days
 
     def alert(batch: DataFrame, batch_id: int) -> None:
         per_file = (batch.groupBy("source_file")
