@@ -13,9 +13,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from starmart.session import ensure_checkpoint_dir
+
 
 def connected_components(edges: DataFrame, src: str = "src", dst: str = "dst", max_rounds: int = 64) -> DataFrame:
     """``node, component`` for every node of ``edges``; the component is its least node."""
+    ensure_checkpoint_dir(edges.sparkSession)
     both = (edges.select(F.col(src).alias("a"), F.col(dst).alias("b"))
             .unionByName(edges.select(F.col(dst).alias("a"), F.col(src).alias("b")))
             .filter(F.col("a").isNotNull() & F.col("b").isNotNull())

@@ -18,6 +18,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from starmart.session import cut_lineage
+
 START = "__START_AT"
 END = "__END_AT"
 
@@ -137,7 +139,7 @@ def _versions_split(rows: DataFrame, keys: list, values: list, track: list, colu
     tcols = [f"__c_{t}" for t in track]
     ranged = (rows.repartitionByRange(partitions, *[F.col(k) for k in keys], F.col("__seq"))
               .withColumn("__pid", F.spark_partition_id()))
-    ranged = ranged.checkpoint()  # the range boundaries and partition ids are read several times below
+    ranged = cut_lineage(ranged)  # the range boundaries and partition ids are read several times below
 
     # last row of every range: the predecessor of the next range's first row
     last = (ranged.groupBy("__pid")

@@ -19,6 +19,7 @@ from starmart.operators import history as H
 from starmart.operators import quality as Q
 from starmart.operators.ranking import rank_by
 from starmart.plans import silver
+from starmart.session import cut_lineage
 from starmart.sources.feeds import FEEDS, LANDING_COLUMNS
 
 
@@ -158,7 +159,7 @@ def rfm_scores(clv: DataFrame, as_of: dt.date = dt.date(2026, 1, 1)) -> DataFram
                     F.col("orders").alias("frequency"),
                     F.coalesce(F.col("revenue"), F.lit(0.0)).alias("monetary")))
     # three ranks read the per-customer table several times: store it once in the checkpoint folder
-    base = base.checkpoint()
+    base = cut_lineage(base)
     ranked = rank_by(rank_by(rank_by(base, "recency_days", ascending=False, out="__rr"),
                              "frequency", out="__fr"), "monetary", out="__mr")
     sized = ranked.withColumn("__n", base.agg(F.count(F.lit(1))).scalar())

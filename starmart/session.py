@@ -10,7 +10,7 @@ from __future__ import annotations
 import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 # Settings the jobs are written for: adaptive execution re-plans joins and partition counts from
 # runtime statistics (skew splitting, coalescing, broadcast of measured-small sides).
@@ -115,3 +115,13 @@ def read_text(spark: SparkSession, path: str) -> str:
 
 __all__ = ["build_session", "ensure_checkpoint_dir", "scratch_path", "local_path", "exists", "list_dir",
            "write_text", "read_text"]
+
+
+def cut_lineage(df: DataFrame) -> DataFrame:
+    """Store ``df`` in the shared checkpoint folder and continue from the stored copy.
+
+    Used before a DataFrame is read many times (iterations, several ranks) so that neither a
+    re-read nor a lost executor recomputes its whole lineage.
+    """
+    ensure_checkpoint_dir(df.sparkSession)
+    return df.checkpoint()
