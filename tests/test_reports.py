@@ -89,3 +89,15 @@ def test_daily_quality_trend_adds_up_to_rule_totals(spark, small):
     for table, df in jobs.cleaned_tables(w).items():
         for r in rule_counts(df, table, silver.rules_for(table)).collect():
             assert got[(table, r.rule)] == (r.failed, r.passed + r.failed)
+
+
+def test_segments_cover_each_buyer_once_ordered_by_value(spark, small):
+    from pyspark.sql import functions as F
+
+    from starmart import jobs
+
+    seg = jobs.customer_segments(spark, small)
+    clv = jobs.customer_lifetime_value(spark, small).filter(F.col("last_order").isNotNull())
+    assert seg.count() == seg.select("customer_key").distinct().count() == clv.count()
+    means = [r.m for r in seg.groupBy("segment").agg(F.avg("monetary").alias("m")).orderBy("segment").collect()]
+    assert means == sorted(means, reverse=True)
