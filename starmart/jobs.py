@@ -17,7 +17,7 @@ from starmart.plans import gold, models, reports, silver
 from starmart.plans.refresh import CustomerHistoryMerge, WarehouseRefresh
 from starmart.session import scratch_path
 from starmart.sources import landing
-from starmart.sources.feeds import FEEDS, read_table
+from starmart.sources.feeds import FEEDS, read_feed, read_table
 from starmart.sources.lander import Lander
 from starmart.warehouse import Warehouse
 
@@ -466,8 +466,11 @@ SAMPLE_SEED = 20240101
 def sample_sales_by_month(spark: SparkSession, base_path: str) -> DataFrame:
     """A reproducible 1% sample of sales lines; each line is kept independently, so every order month
     (the stratum, NULL dates included) keeps about 1% of its lines."""
-    sales = Warehouse(spark, base_path).sales
-    return sketches.bernoulli_sample(sales, SAMPLE_FRACTION, SAMPLE_SEED).select(
+    # cleaning maps rows one to one, so the raw rows are sampled first; the raw scan's splits depend
+    # only on the stored files, which keeps the sample the same on any number of cores
+    raw = read_feed(spark, base_path, "crm_sales_details", spread=False)
+    sales = silver.clean_sales(sketches.bernoulli_sample(raw, SAMPLE_FRACTION, SAMPLE_SEED))
+    return sales.select(
         "sls_ord_num", "sls_prd_key", "sls_cust_id", "sls_order_dt", "sls_sales", "sls_quantity")
 
 

@@ -65,7 +65,7 @@ def table_path(base_path: str, table: str) -> str:
     return f"{base_path.rstrip('/')}/{table}.parquet"
 
 
-def read_table(spark: SparkSession, base_path: str, table: str) -> DataFrame:
+def read_table(spark: SparkSession, base_path: str, table: str, spread: bool = True) -> DataFrame:
     """Read one stored table (Parquet) by name from a folder of tables.
 
     A table stored as a few large row groups scans in fewer tasks than the session has cores, which
@@ -81,7 +81,7 @@ def read_table(spark: SparkSession, base_path: str, table: str) -> DataFrame:
     df = reader.parquet(table_path(base_path, table))
     target = min(spark.sparkContext.defaultParallelism, SPREAD_PARTITIONS)
     splits = df.rdd.getNumPartitions()
-    if splits < FEW_SPLITS and splits < target:
+    if spread and splits < FEW_SPLITS and splits < target:
         by_file = [c for c in ("source_file", "file_name") if c in df.columns]
         df = df.repartition(target, *by_file[:1]) if by_file else df.repartition(target)
     return df
@@ -92,6 +92,6 @@ def routed(raw: DataFrame, table: str) -> DataFrame:
     return raw.filter(ends_with_suffix("source_file", BY_TABLE[table].suffix))
 
 
-def read_feed(spark: SparkSession, base_path: str, table: str) -> DataFrame:
+def read_feed(spark: SparkSession, base_path: str, table: str, spread: bool = True) -> DataFrame:
     """A feed's landed rows, routed to the feed by file name."""
-    return routed(read_table(spark, base_path, table), table)
+    return routed(read_table(spark, base_path, table, spread), table)
