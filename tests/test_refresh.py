@@ -41,3 +41,25 @@ def test_incremental_merge_equals_batch_history_with_a_replayed_load(spark, smal
         merge.run(window(w.customers, start, end), window(w.demographics, start, end),
                   window(w.locations, start, end))
     assert _same(merge.history(), w.customer_history)
+
+
+def test_a_failed_run_can_be_run_again(spark, small):
+    target = tempfile.mkdtemp(prefix="refresh-fail-", dir="/tmp")
+    refresh = WarehouseRefresh(spark, small, target)
+    refresh.run(dt.date(2024, 9, 30))
+    original = refresh._rebuild
+
+    def broken(*args, **kwargs):
+        raise RuntimeError("executor lost")  # made-up failure for the test
+
+    refresh._rebuild = broken
+    try:
+        refresh.run(dt.date(2025, 12, 31))
+    except RuntimeError:
+        pass
+    refresh._rebuild = original
+    assert refresh.last_day() == dt.date(2024, 9, 30)  # the failed run did not commit
+    refresh.run(dt.date(2025, 12, 31))
+    for name in ("clean_sales", "latest_customers", "customer_history", "fact_sales"):
+        expected = getattr(jobs, name)(spark, small)
+        assert _same(refresh.table(name).select(*expected.columns), expected), name
