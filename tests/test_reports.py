@@ -101,3 +101,36 @@ def test_segments_cover_each_buyer_once_ordered_by_value(spark, small):
     assert seg.count() == seg.select("customer_key").distinct().count() == clv.count()
     means = [r.m for r in seg.groupBy("segment").agg(F.avg("monetary").alias("m")).orderBy("segment").collect()]
     assert means == sorted(means, reverse=True)
+
+
+def test_point_in_time_fact_matches_brute_force(spark, data_dir):
+    from starmart.plans import gold
+    from starmart.warehouse import Warehouse
+
+    for folder in ("sf0.001", "odd"):
+        w = Warehouse(spark, f"{data_dir}/{folder}")
+        sales = w.sales.collect()
+        products, history = {}, {}
+        for p in w.products.collect():
+            if p.prd_key is not None and p.prd_start_dt is not None:
+                products.setdefault(p.prd_key, []).append(p)
+        for h in w.customer_history.collect():
+            history.setdefault(h.customer_key, []).append(h)
+        expected = []
+        for s in sales:
+            pk = cost = ck = ms = country = None
+            if s.sls_prd_key is not None and s.sls_order_dt is not None:
+                hits = [p for p in products.get(s.sls_prd_key, []) if p.prd_start_dt <= s.sls_order_dt
+                        and (p.prd_end_dt is None or s.sls_order_dt <= p.prd_end_dt)]
+                if hits:
+                    best = max(hits, key=lambda p: (p.prd_start_dt, p.prd_id is not None, p.prd_id or 0))
+                    pk, cost = best.prd_id, best.prd_cost
+            if s.sls_cust_id is not None and s.sls_order_dt is not None:
+                at = dt.datetime.combine(s.sls_order_dt, dt.time())
+                valid = [h for h in history.get(s.sls_cust_id, []) if h["__START_AT"] <= at
+                         and (h["__END_AT"] is None or at < h["__END_AT"])]
+                if valid:
+                    ck, ms, country = valid[0].customer_key, valid[0].marital_status, valid[0].country
+            expected.append((s.sls_ord_num, s.sls_prd_key, s.sls_order_dt, s.sls_sales, pk, cost, ck, ms, country))
+        got = [tuple(r) for r in gold.fact_sales_point_in_time(w.sales, w.products, w.customer_history).collect()]
+        assert sorted(got, key=repr) == sorted(expected, key=repr), folder
