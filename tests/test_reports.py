@@ -134,3 +134,19 @@ def test_point_in_time_fact_matches_brute_force(spark, data_dir):
             expected.append((s.sls_ord_num, s.sls_prd_key, s.sls_order_dt, s.sls_sales, pk, cost, ck, ms, country))
         got = [tuple(r) for r in gold.fact_sales_point_in_time(w.sales, w.products, w.customer_history).collect()]
         assert sorted(got, key=repr) == sorted(expected, key=repr), folder
+
+
+def test_fanout_accounts_for_every_fact_row(spark, data_dir):
+    from starmart import jobs
+
+    for folder in ("sf0.001", "odd"):
+        base = f"{data_dir}/{folder}"
+        rows = jobs.fact_fanout(spark, base).collect()
+        assert sum(r.lines * r.fanout for r in rows) == jobs.fact_sales(spark, base).count()
+        assert sum(r.lines for r in rows) == jobs.clean_sales(spark, base).count()
+        current = jobs.fact_sales_current(spark, base)
+        orphans = {(r.reason, r.raw_value): r.lines for r in jobs.orphan_sales(spark, base).collect()}
+        assert sum(v for (reason, _), v in orphans.items() if reason == "customer") == \
+            current.filter("customer_key IS NULL").count()
+        assert sum(v for (reason, _), v in orphans.items() if reason == "product") == \
+            current.filter("product_key IS NULL").count()
