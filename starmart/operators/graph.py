@@ -3,9 +3,9 @@
 Every node starts labelled with the least node among itself and its neighbours. Each round then
 (1) takes the least label over each node's neighbourhood and (2) jumps each label to its own label
 (pointer jumping), which shortens chains geometrically. Labels only decrease and stay inside the
-component, so at the fixed point every node carries its component's least node. Each round's labels
-are checkpointed to the shared checkpoint folder, which cuts the lineage and lets a lost executor
-recompute only the current round.
+component, so the rounds end by themselves, and then every node carries its component's least node.
+Each round's labels are checkpointed to the shared checkpoint folder, which cuts the lineage and lets a
+lost executor recompute only the current round.
 """
 
 from __future__ import annotations
@@ -16,28 +16,23 @@ from pyspark.sql import functions as F
 from starmart.session import ensure_checkpoint_dir
 
 
-def connected_components(edges: DataFrame, src: str = "src", dst: str = "dst", max_rounds: int = 64) -> DataFrame:
+def connected_components(edges: DataFrame, src: str = "src", dst: str = "dst") -> DataFrame:
     """``node, component`` for every node of ``edges``; the component is its least node."""
     ensure_checkpoint_dir(edges.sparkSession)
-    both = (edges.select(F.col(src).alias("a"), F.col(dst).alias("b"))
-            .unionByName(edges.select(F.col(dst).alias("a"), F.col(src).alias("b")))
-            .filter(F.col("a").isNotNull() & F.col("b").isNotNull())
-            .distinct()
-            .checkpoint())
-    labels = (both.groupBy("a").agg(F.least(F.col("a"), F.min("b")).alias("label"))
-              .select(F.col("a").alias("node"), "label").checkpoint())
-    for _ in range(max_rounds):
-        neighbour_min = (both.join(labels.withColumnRenamed("node", "b"), "b")
-                         .groupBy("a").agg(F.min("label").alias("__m")))
-        spread = (labels.join(neighbour_min, labels["node"] == neighbour_min["a"], "left")
-                  .select("node", F.least("label", F.coalesce("__m", "label")).alias("label")))
-        target = spread.select(F.col("node").alias("__t"), F.col("label").alias("__tl"))
-        jumped = (spread.join(target, spread["label"] == target["__t"], "left")
-                  .select("node", F.least("label", F.coalesce("__tl", "label")).alias("label"))
+    ends = edges.select(F.col(src).alias("a"), F.col(dst).alias("b")).filter("a IS NOT NULL AND b IS NOT NULL")
+    both = ends.unionByName(ends.select(F.col("b").alias("a"), F.col("a").alias("b"))).distinct().checkpoint()
+    labels = both.groupBy(F.col("a").alias("node")).agg(F.least(F.first("a"), F.min("b")).alias("label")).checkpoint()
+    unfinished = True
+    while unfinished:
+        nearest = (both.join(labels.select(F.col("node").alias("b"), "label"), "b")
+                   .groupBy(F.col("a").alias("node")).agg(F.min("label").alias("near")))
+        spread = labels.join(nearest, "node").select("node", F.col("label").alias("old"),
+                                                     F.least("label", "near").alias("label"))
+        target = spread.select(F.col("node").alias("label"), F.col("label").alias("next"))
+        jumped = (spread.join(target, "label")
+                  .select("node", F.least("label", "next").alias("label"),
+                          (F.least("label", "next") < F.col("old")).alias("moved"))
                   .checkpoint())
-        changed = (jumped.join(labels.withColumnRenamed("label", "__old"), "node")
-                   .filter(F.col("label") != F.col("__old")).limit(1).count())
-        labels = jumped
-        if changed == 0:
-            break
+        unfinished = not jumped.filter("moved").isEmpty()
+        labels = jumped.select("node", "label")
     return labels.select("node", F.col("label").alias("component"))
