@@ -1,0 +1,18 @@
+"""Storing an intermediate table in the shared folder, once, before several steps read it."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+
+from starmart.session import scratch_path
+
+
+def stored(df: DataFrame, name: str) -> DataFrame:
+    """Write ``df`` under the session's shared checkpoint folder and continue from the written copy.
+
+    The rows are computed once, and a lost executor costs a re-read instead of the work before it.
+    """
+    spark = df.sparkSession
+    path = scratch_path(spark, name)
+    df.write.parquet(path)
+    return spark.read.schema(df.schema).parquet(path)
