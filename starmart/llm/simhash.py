@@ -19,7 +19,6 @@ Equal fingerprints meet once, as one class, so copies never form pairs.
 
 from __future__ import annotations
 
-import sys
 from itertools import accumulate, combinations
 
 import numpy as np
