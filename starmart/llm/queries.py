@@ -11,7 +11,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from starmart.llm import bpe, language, packing, quality, samples, secrets, simhash, token_counts, toxicity
+from starmart.llm import bpe, language, licenses, packing, quality, samples, secrets, similar_vectors, simhash, token_counts, toxicity
 
 SEQUENCE_TOKENS = 1024
 END_OF_TEXT = 2
@@ -101,3 +101,13 @@ def document_secrets(spark: SparkSession, base_path: str) -> DataFrame:
     """Secrets of each document: counts, a digest of the strong spans, and all spans."""
     found = secrets.summarise(secrets.scan(table(spark, base_path, "documents")))
     return found.select("doc_id", "n_assign", "n_access", "n_hex", "base_sha256", "spans")
+
+
+def near_duplicate_embeddings(spark: SparkSession, base_path: str) -> DataFrame:
+    """Near-duplicate group of each embedding by cosine similarity."""
+    return similar_vectors.near_duplicate_vectors(table(spark, base_path, "embeddings"), 0.9)
+
+
+def license_notices(spark: SparkSession, base_path: str) -> DataFrame:
+    """License notices that each document holds."""
+    return licenses.find_notices(table(spark, base_path, "documents"))

@@ -130,7 +130,7 @@ def redact(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", mark
            scope: int = SCOPE) -> DataFrame:
     """``docs`` with every secret in ``text_col`` replaced by ``mark``; overlapping spans give one mark."""
     spans = (scan(docs, id_col, text_col, scope).filter(F.size("found") > 0).dropDuplicates([id_col, "text_hash"])
-             .select(F.col(id_col).alias("__id"), F.col("text_hash").alias("__hash"), "found"))
+             .select(F.col(id_col).alias("__id"), F.col("text_hash").alias("__hash"), F.col("found").alias("__found")))
     text = F.col(text_col)
     nothing = F.struct(F.lit("").alias("text"), F.lit(0).cast("long").alias("at"))
 
@@ -139,7 +139,7 @@ def redact(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", mark
         return F.struct(F.when(span["start"] >= done["at"], gap).otherwise(done["text"]).alias("text"),
                         F.greatest(done["at"], span["end"]).alias("at"))
 
-    clean = F.aggregate("found", nothing, step, lambda done: F.concat(
+    clean = F.aggregate("__found", nothing, step, lambda done: F.concat(
         done["text"], F.substring(text, (done["at"] + 1).cast("int"), F.length(text))))
     return (docs.join(spans, F.col(id_col).eqNullSafe(F.col("__id")) & (F.xxhash64(text_col) == F.col("__hash")), "left")
-            .withColumn(text_col, F.when(F.col("found").isNotNull(), clean).otherwise(text)).select(*docs.columns))
+            .withColumn(text_col, F.when(F.col("__found").isNotNull(), clean).otherwise(text)).select(*docs.columns))
