@@ -1,10 +1,10 @@
 """Connected components of a large undirected graph with DataFrame joins.
 
-Every node starts labelled with the least node among itself and its neighbours. Each round then
-(1) takes the least label over each node's neighbourhood and (2) jumps each label to its own label
-(pointer jumping), which shortens chains geometrically. Labels only decrease and stay inside the
-component, so the rounds end by themselves, and then every node carries its component's least node.
-Each round's labels are checkpointed to the shared checkpoint folder, which cuts the lineage and lets a
+Each round hooks every node to its least neighbour when that one is smaller, lets it follow one more such
+step, and then contracts the graph: edges are rewritten to the nodes their ends now belong to, and edges
+inside one group drop out. A dense group thus costs its edges once, not once per round. At least half of the
+connected nodes disappear in each round, so few rounds are needed, and the least node of a component is never
+hooked away. Each round is checkpointed to the shared checkpoint folder, which cuts the lineage and lets a
 lost executor recompute only the current round.
 """
 
@@ -19,20 +19,21 @@ from starmart.session import ensure_checkpoint_dir
 def connected_components(edges: DataFrame, src: str = "src", dst: str = "dst") -> DataFrame:
     """``node, component`` for every node of ``edges``; the component is its least node."""
     ensure_checkpoint_dir(edges.sparkSession)
-    ends = edges.select(F.col(src).alias("a"), F.col(dst).alias("b")).filter("a IS NOT NULL AND b IS NOT NULL")
-    both = ends.unionByName(ends.select(F.col("b").alias("a"), F.col("a").alias("b"))).distinct().checkpoint()
-    labels = both.groupBy(F.col("a").alias("node")).agg(F.least(F.first("a"), F.min("b")).alias("label")).checkpoint()
-    unfinished = True
-    while unfinished:
-        nearest = (both.join(labels.select(F.col("node").alias("b"), "label"), "b")
-                   .groupBy(F.col("a").alias("node")).agg(F.min("label").alias("near")))
-        spread = labels.join(nearest, "node").select("node", F.col("label").alias("old"),
-                                                     F.least("label", "near").alias("label"))
-        target = spread.select(F.col("node").alias("label"), F.col("label").alias("next"))
-        jumped = (spread.join(target, "label")
-                  .select("node", F.least("label", "next").alias("label"),
-                          (F.least("label", "next") < F.col("old")).alias("moved"))
-                  .checkpoint())
-        unfinished = not jumped.filter("moved").isEmpty()
-        labels = jumped.select("node", "label")
-    return labels.select("node", F.col("label").alias("component"))
+    left = (edges.select(F.col(src).alias("a"), F.col(dst).alias("b"))
+            .filter("a IS NOT NULL AND b IS NOT NULL").distinct().checkpoint())
+    members = None
+    while members is None or not left.isEmpty():
+        hooked = (left.unionByName(left.select(F.col("b").alias("a"), F.col("a").alias("b")))
+                  .groupBy(F.col("a").alias("node")).agg(F.min(F.least("a", "b")).alias("root")))
+        onward = hooked.select(F.col("node").alias("root"), F.col("root").alias("next"))
+        hooked = hooked.join(onward, "root").select("node", F.col("next").alias("root")).checkpoint()
+        if members is None:
+            members = hooked
+        else:
+            moved = hooked.select(F.col("node").alias("root"), F.col("root").alias("next"))
+            members = (members.join(moved, "root", "left")
+                       .select("node", F.coalesce("next", "root").alias("root")).checkpoint())
+        left = (left.join(hooked.select(F.col("node").alias("a"), F.col("root").alias("x")), "a")
+                .join(hooked.select(F.col("node").alias("b"), F.col("root").alias("y")), "b")
+                .filter("x <> y").select(F.col("x").alias("a"), F.col("y").alias("b")).distinct().checkpoint())
+    return members.select("node", F.col("root").alias("component"))
