@@ -114,7 +114,7 @@ def read_text(spark: SparkSession, path: str) -> str:
 
 
 __all__ = ["build_session", "ensure_checkpoint_dir", "scratch_path", "local_path", "exists", "list_dir",
-           "write_text", "read_text"]
+           "write_text", "read_text", "cut_lineage", "stored"]
 
 
 def cut_lineage(df: DataFrame) -> DataFrame:
@@ -125,3 +125,14 @@ def cut_lineage(df: DataFrame) -> DataFrame:
     """
     ensure_checkpoint_dir(df.sparkSession)
     return df.checkpoint()
+
+
+def stored(df: DataFrame, name: str) -> DataFrame:
+    """Write ``df`` once under the shared checkpoint folder and continue from the written copy.
+
+    Unlike a checkpoint it computes the rows a single time and gives the planner their true size, which
+    matters in loops: estimates of joins would otherwise multiply from round to round.
+    """
+    path = scratch_path(df.sparkSession, name)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
