@@ -26,8 +26,8 @@ from starmart.udf import ship_by_value
 ship_by_value(__name__)
 
 LEVEL = 9
-TOXIC_BYTES, ORDINARY_BYTES = 8_000, 48_000
-HEADS = (5, 6, 7)       # bytes of a word's beginning that are counted, the space before it included
+TOXIC_BYTES, ORDINARY_BYTES = 8_000, 100_000
+HEADS = range(5, 12)     # bytes of a word's beginning that are counted, the space before it included
 WINDOW = 64             # longer words are cut into overlapping windows of so many bytes
 TOP = 2                 # suspicious windows that make up a document's distance
 WORDS_REMEMBERED = 400_000
@@ -99,7 +99,8 @@ def _content(counts: Counter, size: int) -> bytes:
 
 
 def _dictionaries(sample: list[tuple[str, int]]) -> ToxicityModel:
-    texts = {label: sorted({text for text, y in sample if y == label}) for label in (0, 1)}
+    # Near copies would make any of their words look common; they mostly share their beginning.
+    texts = {label: sorted({text[:40]: text for text, y in sample if y == label}.values()) for label in (0, 1)}
     documents_with, words = {0: Counter(), 1: Counter()}, {0: Counter(), 1: Counter()}
     for label, group in texts.items():
         for text in group:
@@ -109,9 +110,15 @@ def _dictionaries(sample: list[tuple[str, int]]) -> ToxicityModel:
     toxic, ordinary = max(1, len(texts[1])), max(1, len(texts[0]))
     typical = {head for head, n in documents_with[1].items()
                if n / toxic > 20 * (documents_with[0][head] + 0.5) / ordinary}
-    common = {head for head in typical if documents_with[1][head] >= max(2, 0.02 * toxic)}
-    phrases = Counter({w: n for w, n in words[1].items()
-                       if (b" " + w)[:HEADS[0]] in common and all((b" " + w)[:size] in typical for size in HEADS)})
+    common = {head for head in typical if documents_with[1][head] >= max(3, 0.02 * toxic)}
+
+    def telling(word: bytes) -> bool:
+        """Whether a beginning is common in toxic text and every longer one is typical of it as well."""
+        heads = [(b" " + word)[:size] for size in HEADS if size <= len(word) + 1]
+        typical_from = next((n for n in range(len(heads), 0, -1) if heads[n - 1] not in typical), 0)
+        return any(head in common for head in heads[typical_from:])
+
+    phrases = Counter({w: n for w, n in words[1].items() if telling(w)})
     return ToxicityModel(_content(phrases, TOXIC_BYTES), _content(words[0], ORDINARY_BYTES))
 
 
