@@ -105,11 +105,11 @@ def find_notices(docs: DataFrame, notices: dict[str, str] | None = None, id_col:
     shingled = (docs.select(F.col(id_col).alias("id"), text_col)
                 .filter(F.col(text_col).rlike(rf"(?iu)(?<![\p{{L}}\p{{N}}])({'|'.join(telling)})(?![\p{{L}}\p{{N}}])"))
                 .select("id", words.alias("words"))
-                .select("id", _shingles(F.col("words"), telling, shingle).alias("shingles"))
-                .filter(F.size("shingles") > 0))
+                .select("id", _shingles(F.col("words"), telling, shingle).alias("shingles")))
     places = F.concat(*[F.transform(F.sequence(F.lit(0), F.size("shingles") - 1, F.lit(size)),
                                     _with_size(size)) for size in sizes])
-    windows = (shingled.select("id", "shingles", F.inline(places))
+    # The outer form keeps Spark from filtering on the windows first, which would split each text once per word.
+    windows = (shingled.select("id", "shingles", F.inline_outer(F.when(F.size("shingles") > 0, places)))
                .select("id", "word", "size", F.array_distinct(F.array_compact(
                    F.slice("shingles", F.col("word") + 1, 2 * F.col("size")))).alias("window")))
     banded = (windows.filter(F.size("window") > 0)
