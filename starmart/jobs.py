@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from starmart.functions.clock import utc_date, utc_instant
 from starmart.operators import graph, quality_io, similarity, sketches
 from starmart.plans import gold, models, reports, silver
-from starmart.plans.refresh import CustomerHistoryMerge, WarehouseRefresh
+from starmart.plans.refresh import CustomerHistoryMerge, WarehouseRefresh, landed_between
 from starmart.session import scratch_path
 from starmart.sources import landing
 from starmart.sources.feeds import FEEDS, read_feed, read_table
@@ -229,7 +229,7 @@ def latest_locations(spark: SparkSession, base_path: str) -> DataFrame:
 def orphan_sales(spark: SparkSession, base_path: str) -> DataFrame:
     """Sales values that resolve to no current customer or product."""
     w = Warehouse(spark, base_path)
-    return reports.orphan_sales(gold.resolve_current(w.sales, w.customer_history, w.product_history))
+    return reports.orphan_sales(gold.resolve_current(w.sales, silver.customer_keys(w.customers), w.product_history))
 
 
 def fact_fanout(spark: SparkSession, base_path: str) -> DataFrame:
@@ -532,43 +532,22 @@ def load_days(spark: SparkSession, base_path: str, tables: list[str]) -> list[dt
     return [r.d for r in days.distinct().orderBy("d").collect()]
 
 
-def load_windows(days: list[dt.date], months: int) -> list[dt.date]:
-    """The last load day of each window of ``months`` calendar months, in order."""
-    ends = {}
-    for d in days:
-        ends[(d.year, (d.month - 1) // months)] = d
-    return [ends[k] for k in sorted(ends)]
-
-
-REFRESH_WINDOW_MONTHS = 6
-
-
 def refresh_warehouse(spark: SparkSession, base_path: str) -> DataFrame:
-    """Refresh all published tables load window by load window, then once more with nothing new.
-
-    Every keyed step replays the one-refresh-per-load-day semantics internally, so the published
-    tables are the same whatever the window; windows of six months keep the number of runs small.
-    """
+    """Refresh all published tables once per load day in day order, then once more with nothing new."""
     refresh = WarehouseRefresh(spark, base_path, scratch_path(spark, "warehouse"))
-    ends = load_windows(load_days(spark, base_path, [f.table for f in FEEDS]), REFRESH_WINDOW_MONTHS)
-    for end in ends:
-        refresh.run(end)
-    refresh.run(ends[-1])
+    days = load_days(spark, base_path, [f.table for f in FEEDS])
+    for day in days + days[-1:]:
+        refresh.run(day)
     return refresh.row_counts()
 
 
 def merge_customer_changes(spark: SparkSession, base_path: str) -> DataFrame:
-    """Customer type 2 history merged one load window at a time, with the last window replayed."""
+    """Customer type 2 history merged one load day at a time, with the last day replayed."""
     w = Warehouse(spark, base_path)
     merge = CustomerHistoryMerge(spark, scratch_path(spark, "customer-merge"))
-    ends = load_windows(load_days(spark, base_path, ["crm_cust_info", "erp_cust_az12", "erp_loc_a101"]),
-                        REFRESH_WINDOW_MONTHS)
-    windows = list(zip([None] + ends[:-1], ends))
-    for start, end in windows + windows[-1:]:
-        def window(df, start=start, end=end):
-            day = utc_date("dwh_create_date")
-            return df.filter((day <= F.lit(end)) & ((day > F.lit(start)) if start else F.lit(True)))
-        merge.run(window(w.customers), window(w.demographics), window(w.locations))
+    days = load_days(spark, base_path, ["crm_cust_info", "erp_cust_az12", "erp_loc_a101"])
+    for day in days + days[-1:]:
+        merge.run(*[landed_between(rows, day, day, "dwh_create_date") for rows in (w.customers, w.demographics, w.locations)])
     return merge.history()
 
 

@@ -55,9 +55,12 @@ def current_product_by_number(product_versions: DataFrame) -> DataFrame:
             .select(F.col("product_number").alias("__pn"), F.col("__pick.product_key").alias("product_key")))
 
 
-def resolve_current(sales: DataFrame, customer_versions: DataFrame, product_versions: DataFrame) -> DataFrame:
-    """Sales lines (all their columns) plus the keys of their current customer and product rows."""
-    cust = H.current_rows(customer_versions).select(F.col("customer_key"))
+def resolve_current(sales: DataFrame, customers: DataFrame, product_versions: DataFrame) -> DataFrame:
+    """Sales lines (all their columns) plus the keys of their current customer and product rows.
+
+    ``customers`` holds each current ``customer_key`` once.
+    """
+    cust = customers.select("customer_key")
     prod = current_product_by_number(product_versions)
     return (sales.alias("s")
             .join(cust, F.col("s.sls_cust_id") == F.col("customer_key"), "left")
@@ -65,14 +68,14 @@ def resolve_current(sales: DataFrame, customer_versions: DataFrame, product_vers
             .drop("__pn"))
 
 
-def fact_sales_current(sales: DataFrame, customer_versions: DataFrame, product_versions: DataFrame) -> DataFrame:
+def fact_sales_current(sales: DataFrame, customers: DataFrame, product_versions: DataFrame) -> DataFrame:
     """One row per sales line; keys come from current dimension rows only."""
-    return resolve_current(sales, customer_versions, product_versions).select(*_fact_projection())
+    return resolve_current(sales, customers, product_versions).select(*_fact_projection())
 
 
-def dim_customers(customer_versions: DataFrame) -> DataFrame:
-    """The open version of each customer."""
-    return H.current_rows(customer_versions).select(*DIM_CUSTOMER_COLUMNS)
+def dim_customers(current_customers: DataFrame) -> DataFrame:
+    """The customer dimension, from the current row of each customer."""
+    return current_customers.select(*DIM_CUSTOMER_COLUMNS)
 
 
 def dim_products(product_versions: DataFrame) -> DataFrame:

@@ -5,12 +5,13 @@ to re-run: every write either replaces a whole rebuilt table or replaces exactly
 the load being processed (dynamic partition overwrite), and a run commits by writing its progress
 row last. A run that dies before that is simply run again.
 
-``WarehouseRefresh.run(through_day)`` processes the feed rows landed after the last committed day up
-to ``through_day``:
+``WarehouseRefresh.run(through_day)`` processes the feed rows landed since the last committed run up to
+the end of ``through_day``. Files may still have landed on the last committed day after its run, so that
+day is looked at again; feeds without new rows are skipped:
 
 1. append tables (cleaned customers, sales, locations, demographics, categories) gain the new load
-   days as partitions; their quality rules are counted while they are written (``observe``) and
-   recorded per run;
+   days as partitions, and a day with more rows than before is written anew; quality rules are counted
+   over the days written (``observe``) and recorded per run;
 2. the product table is rebuilt whole (its end dates need every version of a product);
 3. the type 1 customer table merges the new rows into the key buckets they touch;
 4. unified tables, both histories and the gold tables are rebuilt from the stored silver tables.
@@ -33,7 +34,7 @@ from concurrent.futures import ThreadPoolExecutor
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from starmart.functions.clock import utc_date
+from starmart.functions.clock import utc_date, utc_instant
 from starmart.operators import history as H
 from starmart.operators.quality import observe_rules
 from starmart.plans import gold, silver
@@ -70,18 +71,23 @@ APPENDED = {
 BUCKETS = 16
 
 
-def _day_window(df: DataFrame, after: dt.date | None, through: dt.date, ts: str = "loaded_at") -> DataFrame:
-    day = utc_date(ts)
-    cond = day <= F.lit(through)
-    if after is not None:
-        cond = cond & (day > F.lit(after))
-    return df.filter(cond)
+def landed_between(df: DataFrame, first: dt.date | None, last: dt.date, ts: str = "loaded_at") -> DataFrame:
+    """Rows landed on the UTC days ``first`` to ``last``; both bounds are literals, so they reach the scan."""
+    rows = df.filter(F.col(ts) < _midnight(last + dt.timedelta(days=1)))
+    return rows if first is None else rows.filter(F.col(ts) >= _midnight(first))
+
+
+def _midnight(day: dt.date):
+    return utc_instant(dt.datetime.combine(day, dt.time()))
 
 
 class WarehouseRefresh:
-    def __init__(self, spark: SparkSession, source: str, target: str, buckets: int = BUCKETS):
+    def __init__(self, spark: SparkSession, source: str, target: str, buckets: int = BUCKETS,
+                 as_of: dt.date = silver.DEFAULT_AS_OF):
+        """``as_of`` is the day after which a birth date counts as lying in the future."""
         self.spark = spark
         self.source = source
+        self.as_of = as_of
         self.target = target.rstrip("/")
         self.buckets = buckets
 
@@ -93,18 +99,29 @@ class WarehouseRefresh:
         return sorted(int(n.split("=", 1)[1]) for n in list_dir(self.spark, f"{self.target}/_refresh/progress")
                       if n.startswith("run="))
 
-    def last_day(self) -> dt.date | None:
+    def _progress(self) -> dict:
         runs = self._runs()
         if not runs:
-            return None
-        meta = json.loads(read_text(self.spark, f"{self.target}/_refresh/progress/run={runs[-1]}/progress.json"))
-        return dt.date.fromisoformat(meta["through_day"])
+            return {}
+        return json.loads(read_text(self.spark, f"{self.target}/_refresh/progress/run={runs[-1]}/progress.json"))
+
+    def last_day(self) -> dt.date | None:
+        progress = self._progress()
+        return dt.date.fromisoformat(progress["through_day"]) if progress else None
+
+    def _clean(self, table: str, raw: DataFrame) -> DataFrame:
+        return silver.clean_demographics(raw, self.as_of) if table == "clean_demographics" else APPENDED[table][1](raw)
+
+    def _count_landed(self, feed: str, first: dt.date | None, last: dt.date) -> tuple[int, int]:
+        """Rows of a feed landed from ``first`` to ``last``, and those of ``last`` alone."""
+        rows = landed_between(read_feed(self.spark, self.source, feed), first, last)
+        return tuple(rows.agg(F.count(F.lit(1)), F.count_if(F.col("loaded_at") >= _midnight(last))).first())
 
     def table(self, name: str) -> DataFrame:
         if name in APPENDED and not self._has(name):
-            raw_table, cleaner = APPENDED[name]
-            empty = read_feed(self.spark, self.source, raw_table).limit(0)
-            return cleaner(empty)
+            return self._clean(name, read_feed(self.spark, self.source, APPENDED[name][0]).limit(0))
+        if name == "latest_customers" and not self._has(name):
+            return silver.latest_customers(self.table("clean_customers").limit(0))
         df = self.spark.read.parquet(self.path(name))
         return df.drop("load_date", "bucket") if name in APPENDED or name == "latest_customers" else df
 
@@ -117,46 +134,46 @@ class WarehouseRefresh:
         """Refresh every table with the rows landed up to ``through_day``; returns the run's quality counts."""
         runs = self._runs()
         run_id = runs[-1] + 1 if runs else 0
-        after = self.last_day()
+        progress, last = self._progress(), self.last_day()
+        if last and through_day < last:
+            raise ValueError(f"already refreshed through {last}")
+        feeds = [feed for feed, _ in APPENDED.values()] + ["crm_prd_info"]
         quality = {}
-        new_rows = 0
 
-        def append(item):
-            table, (raw_table, cleaner) = item
-            raw = _day_window(read_feed(self.spark, self.source, raw_table), after, through_day)
-            cleaned = cleaner(raw).withColumn("load_date", utc_date("dwh_create_date"))
+        def append(table):
+            raw = landed_between(read_feed(self.spark, self.source, APPENDED[table][0]), last, through_day)
+            cleaned = self._clean(table, raw).withColumn("load_date", utc_date("dwh_create_date"))
             observed, observation = observe_rules(cleaned, table, silver.rules_for(table))
             (observed.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
              .partitionBy("load_date").parquet(self.path(table)))
             return table, {k: int(v) for k, v in observation.get.items()}
 
-        # the five appends are independent: submit their jobs together
-        with ThreadPoolExecutor(max_workers=len(APPENDED)) as pool:
-            for table, metrics in pool.map(append, APPENDED.items()):
-                quality[table] = metrics
-                new_rows += metrics["rows"]
-
-        product_raw = _day_window(read_feed(self.spark, self.source, "crm_prd_info"), None, through_day)
-        new_products = _day_window(read_feed(self.spark, self.source, "crm_prd_info"), after, through_day).count()
-        new_rows += new_products
-        products_changed = run_id == 0 or new_products > 0 or quality["clean_categories"]["rows"] > 0
+        # the feeds are independent: submit their jobs together
+        with ThreadPoolExecutor(max_workers=len(feeds)) as pool:
+            landed = dict(zip(feeds, pool.map(lambda feed: self._count_landed(feed, last, through_day), feeds)))
+            seen = progress.get("rows_of_last_day", {})
+            new = {feed for feed, (rows, _) in landed.items() if rows != seen.get(feed, 0)}
+            quality.update(pool.map(append, [table for table, (feed, _) in APPENDED.items() if feed in new]))
 
-        if new_rows or run_id == 0:
-            if products_changed:
+        if new or run_id == 0:
+            if run_id == 0 or "crm_prd_info" in new:
+                product_raw = landed_between(read_feed(self.spark, self.source, "crm_prd_info"), None, through_day)
                 products = silver.clean_products(product_raw)
                 observed, observation = observe_rules(products, "clean_products", silver.rules_for("clean_products"))
                 observed.write.mode("overwrite").parquet(self.path("clean_products"))
                 quality["clean_products"] = {k: int(v) for k, v in observation.get.items()}
-            self._merge_latest_customers(after, through_day)
-            self._rebuild(products_changed)
+            if "crm_cust_info" in new:
+                self._merge_latest_customers(last)
+            self._rebuild(run_id == 0 or bool(new & {"crm_prd_info", "erp_px_cat_g1v2"}))
 
-        self._commit(run_id, through_day, quality)
+        self._commit(run_id, through_day, quality, {feed: rows for feed, (_, rows) in landed.items()})
         return quality
 
-    def _merge_latest_customers(self, after, through_day) -> None:
-        new = self.table("clean_customers").filter(
-            (utc_date("dwh_create_date") <= F.lit(through_day))
-            & ((utc_date("dwh_create_date") > F.lit(after)) if after else F.lit(True)))
+    def _merge_latest_customers(self, since: dt.date | None) -> None:
+        new = self.spark.read.parquet(self.path("clean_customers"))
+        if since:
+            new = new.filter(F.col("load_date") >= F.lit(since))
+        new = new.drop("load_date")
         bucket_of = F.pmod(F.hash("cst_id"), F.lit(self.buckets))
         best = silver.latest_customers(new).withColumn("bucket", bucket_of)
         merged = best
@@ -196,18 +213,18 @@ class WarehouseRefresh:
         self._write_all(silver_tables)
         gold_tables = {
             "fact_sales": lambda: gold.fact_sales(t("clean_sales"), t("customer_history"), t("product_history")),
-            "dim_customers": lambda: gold.dim_customers(t("customer_history")),
+            "dim_customers": lambda: gold.dim_customers(H.current_rows(t("customer_history"))),
         }
         if products_changed:
             gold_tables["dim_products"] = lambda: gold.dim_products(t("product_history"))
         self._write_all(gold_tables)
 
-    def _commit(self, run_id: int, through_day: dt.date, quality: dict) -> None:
+    def _commit(self, run_id: int, through_day: dt.date, quality: dict, rows_of_last_day: dict) -> None:
         catalog = {name: {"layer": layer, "comment": comment} for name, (layer, comment) in TABLES.items()}
         write_text(self.spark, f"{self.target}/_refresh/catalog.json", json.dumps(catalog, indent=1))
         write_text(self.spark, f"{self.target}/_refresh/quality/run={run_id}.json", json.dumps(quality))
         write_text(self.spark, f"{self.target}/_refresh/progress/run={run_id}/progress.json",
-                   json.dumps({"run": run_id, "through_day": through_day.isoformat()}))
+                   json.dumps({"run": run_id, "through_day": through_day.isoformat(), "rows_of_last_day": rows_of_last_day}))
 
     def row_counts(self) -> DataFrame:
         """``table_name, row_count`` for every published table."""

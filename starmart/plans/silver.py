@@ -227,8 +227,17 @@ def customer_history(customers: DataFrame, demographics: DataFrame, locations: D
         (demo_daily, "cid", "__day", {"__bdate": "__bdate", "__gen_bdate": "__gen_bdate"}),
         (loc_daily, "cid", "__day", {"__cntry": "__cntry"}),
     ])
+    unified = with_loc.select(*_unified_with_greatest_match())
+    # one winner per key and day, and winners of different days never share a load stamp, so a
+    # key holds at most one row per load day
+    return H.scd2(unified, "customer_key", "change_timestamp", CUSTOMER_TRACKED, UNIFIED_CUSTOMER_COLUMNS,
+                  unique=True, split_hot_keys=False)
+
+
+def _unified_with_greatest_match() -> list:
+    """Unified customer columns from a CRM row and the summaries of its ERP rows."""
     crm_unknown = F.col("cst_gndr") == UNKNOWN
-    unified = with_loc.select(
+    return [
         F.col("cst_id").alias("customer_key"),
         F.col("cst_key").alias("customer_number"),
         F.col("cst_firstname").alias("first_name"),
@@ -240,11 +249,26 @@ def customer_history(customers: DataFrame, demographics: DataFrame, locations: D
         F.when(crm_unknown, F.col("__gen_bdate.bdate")).otherwise(F.col("__bdate")).alias("birthdate"),
         F.col("__cntry").alias("country"),
         F.col("dwh_create_date").alias("change_timestamp"),
-    )
-    # one winner per key and day, and winners of different days never share a load stamp, so a
-    # key holds at most one row per load day
-    return H.scd2(unified, "customer_key", "change_timestamp", CUSTOMER_TRACKED, UNIFIED_CUSTOMER_COLUMNS,
-                  unique=True, split_hot_keys=False)
+    ]
+
+
+def current_customers(latest: DataFrame, demographics: DataFrame, locations: DataFrame) -> DataFrame:
+    """The open row of each customer in ``customer_history``, without building the history.
+
+    The last winner of a customer is its type 1 row, and it sees all ERP rows of its customer number.
+    """
+    demo = (demographics.filter(F.col("cid").isNotNull()).groupBy(F.col("cid").alias("__demo_cid"))
+            .agg(F.max("bdate").alias("__bdate"), F.max(F.struct("gen", "bdate")).alias("__gen_bdate")))
+    loc = (locations.filter(F.col("cid").isNotNull()).groupBy(F.col("cid").alias("__loc_cid"))
+           .agg(F.max("cntry").alias("__cntry")))
+    return (latest.join(demo, F.col("cst_key") == F.col("__demo_cid"), "left")
+            .join(loc, F.col("cst_key") == F.col("__loc_cid"), "left").select(*_unified_with_greatest_match()))
+
+
+def customer_keys(customers: DataFrame) -> DataFrame:
+    """``customer_key`` of every customer that has a current row."""
+    return (H.reject_nulls(customers, "cst_id", "cst_create_date")
+            .select(F.col("cst_id").alias("customer_key")).distinct())
 
 
 def product_history(products: DataFrame, categories: DataFrame) -> DataFrame:

@@ -64,6 +64,10 @@ class Warehouse:
     def unified_customers(self) -> DataFrame:
         return silver.unify_customers(self.latest_customers, self.demographics, self.locations)
 
+    @cached_property
+    def current_customers(self) -> DataFrame:
+        return silver.current_customers(self.latest_customers, self.demographics, self.locations)
+
     @cached_property
     def unified_products(self) -> DataFrame:
         return silver.unify_products(self.products, self.categories)
@@ -83,11 +87,11 @@ class Warehouse:
 
     @cached_property
     def fact_sales_current(self) -> DataFrame:
-        return gold.fact_sales_current(self.sales, self.customer_history, self.product_history)
+        return gold.fact_sales_current(self.sales, silver.customer_keys(self.customers), self.product_history)
 
     @cached_property
     def dim_customers(self) -> DataFrame:
-        return gold.dim_customers(self.customer_history)
+        return gold.dim_customers(self.current_customers)
 
     @cached_property
     def dim_products(self) -> DataFrame:
