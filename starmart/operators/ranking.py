@@ -11,6 +11,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from starmart.session import stored
+
 
 def rank_by(df: DataFrame, column: str, ascending: bool = True, out: str = "rank",
             partitions: int | None = None) -> DataFrame:
@@ -20,7 +22,8 @@ def rank_by(df: DataFrame, column: str, ascending: bool = True, out: str = "rank
     sort_key = key.asc_nulls_first() if ascending else key.desc_nulls_last()
 
     counts = df.groupBy(F.col(column).alias("__v")).agg(F.count(F.lit(1)).alias("__n"))
-    ranged = counts.repartitionByRange(partitions, sort_key).withColumn("__pid", F.spark_partition_id())
+    # read twice below: stored, so that both reads see the same ranges
+    ranged = stored(counts.repartitionByRange(partitions, sort_key).withColumn("__pid", F.spark_partition_id()), "ranges")
     per_part = ranged.groupBy("__pid").agg(F.sum("__n").alias("__pn"))
     # one row per partition: rows held by all earlier partitions
     offsets = per_part.select(

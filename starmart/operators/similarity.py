@@ -9,8 +9,6 @@ result has no false pairs and misses none.
 
 from __future__ import annotations
 
-import math
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -47,7 +45,3 @@ def similar_pairs(items: DataFrame, key: str, block: str, tokens: str, threshold
     union = F.size("__sa") + F.size("__sb") - inter
     jac = inter / union
     return cand.select("key_a", "key_b", jac.alias("similarity")).filter(F.col("similarity") >= F.lit(threshold))
-
-
-def prefix_length(size: int, threshold: float) -> int:
-    return size - math.ceil(threshold * size - 1e-9) + 1

@@ -44,12 +44,14 @@ def build_session(master: str = "local[*]", shuffle_partitions: int = 8, app: st
 
 
 def ensure_checkpoint_dir(spark: SparkSession) -> str:
-    """Return the shared checkpoint folder, choosing a local one only when none is configured."""
+    """The shared checkpoint folder. Only a local session may go without one; it gets a temporary folder."""
     current = spark.sparkContext.getCheckpointDir()
     if current:
         return current
     configured = spark.conf.get("spark.checkpoint.dir", None)
     if not configured:
+        if not spark.sparkContext.master.startswith("local"):
+            raise ValueError("set spark.checkpoint.dir to a folder that the driver and all executors share")
         configured = tempfile.mkdtemp(prefix="starmart-ckpt-")
     spark.sparkContext.setCheckpointDir(configured)
     return spark.sparkContext.getCheckpointDir()
@@ -61,11 +63,6 @@ def scratch_path(spark: SparkSession, name: str) -> str:
     return f"{base.rstrip('/')}/starmart/{name}-{uuid.uuid4().hex[:12]}"
 
 
-def local_path(path: str) -> str:
-    """Strip a ``file:`` scheme so a local path can be handed to Python file APIs."""
-    return path[len("file:"):] if path.startswith("file:") else path
-
-
 def exists(spark: SparkSession, path: str) -> bool:
     """Whether a path exists, asked through Hadoop's file system so any shared store works."""
     jvm = spark.sparkContext._jvm
@@ -113,7 +110,7 @@ def read_text(spark: SparkSession, path: str) -> str:
         stream.close()
 
 
-__all__ = ["build_session", "ensure_checkpoint_dir", "scratch_path", "local_path", "exists", "list_dir",
+__all__ = ["build_session", "ensure_checkpoint_dir", "scratch_path", "exists", "list_dir",
            "write_text", "read_text", "cut_lineage", "stored"]
 
 

@@ -4,7 +4,9 @@ import datetime as dt
 import itertools
 import random
 
-from starmart.plans import models, reports
+from starmart.operators import history as H
+from starmart.plans import gold, models, reports, silver
+from starmart.warehouse import Warehouse
 
 
 def test_basket_pairs_match_brute_force(spark):
@@ -150,3 +152,26 @@ def test_fanout_accounts_for_every_fact_row(spark, data_dir):
             current.filter("customer_key IS NULL").count()
         assert sum(v for (reason, _), v in orphans.items() if reason == "product") == \
             current.filter("product_key IS NULL").count()
+
+
+def test_current_rows_equal_the_open_history(spark, data_dir):
+    for folder in ("sf0.001", "odd"):
+        w = Warehouse(spark, f"{data_dir}/{folder}")
+        columns = gold.DIM_CUSTOMER_COLUMNS + ["change_timestamp"]
+        current, opened = w.current_customers.select(columns), H.current_rows(w.customer_history).select(columns)
+        assert current.exceptAll(opened).count() == 0 and opened.exceptAll(current).count() == 0
+        keys = silver.customer_keys(w.customers)
+        assert keys.exceptAll(opened.select("customer_key")).count() == 0 and keys.count() == opened.count()
+
+
+def test_each_buyer_gets_five_products_it_has_not_bought(spark):
+    """Made-up purchases: customer c buys products 1 to c of 12."""
+    fact = spark.createDataFrame([(c, p) for c in range(1, 13) for p in range(1, c + 1)], "customer_key int, product_key int")
+    products = spark.createDataFrame([(p, f"P{p}") for p in range(1, 13)], "product_key int, product_number string")
+    found = {}
+    for row in models.product_recommendations(fact, products, tastes=3).collect():
+        found.setdefault(row.customer_key, {})[row["rank"]] = int(row.product_number[1:])
+    for c in range(1, 13):
+        ranks = found.get(c, {})
+        assert sorted(ranks) == list(range(1, min(5, 12 - c) + 1))
+        assert len(set(ranks.values())) == len(ranks) and all(p > c for p in ranks.values())
