@@ -35,7 +35,7 @@ KINDS = (
     Kind("assign", r"""((?i:password|passwd|secret|token|api_?key))["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)""", "secret", 2, 6),
     Kind("access", r"AKIA[A-Z0-9]+", "identifier", 0, 20),
     Kind("hex", r"[0-9a-f]{24,}", "secret", 0, 24),
-    Kind("key", r"(?<![A-Za-z0-9+/=])[A-Za-z0-9+/]{40}(?![A-Za-z0-9+/=])", "secret", weak=True),
+    Kind("key", r"(?<![A-Za-z0-9+/])[A-Za-z0-9+/]{40}(?![A-Za-z0-9+/=])", "secret", weak=True),
     Kind("user", r"""(?i:user(?:name)?|login|account)["']?\x20*[:=]\x20*["']?[A-Za-z0-9+/_.@-]+""", "identifier", weak=True),
     Kind("endpoint", r"""(?i:https?|jdbc|postgres(?:ql)?|mysql|mongodb|redis|amqps?|s?ftp|ssh):[a-z:]*//[^\s"'<>]+""", "endpoint", weak=True),
 )
