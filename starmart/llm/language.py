@@ -160,6 +160,17 @@ def predict(model: LanguageModel, texts: list[str | None]) -> list[tuple[str, fl
     return out
 
 
+def lowest_usual_score(model: LanguageModel, texts: list[str], lost: float = 0.005) -> float:
+    """The score that all but a share of ``lost`` of ``texts`` reach; 0 without any.
+
+    Taken from texts in known languages that the model has not learned from, it sets them apart from encoded data and
+    random letters, whose windows resemble no language or a different one each. A language that resembles a known one
+    can still score as high.
+    """
+    scores = sorted(score for _, score in predict(model, texts))
+    return scores[int(lost * len(scores))] if scores else 0.0
+
+
 def identify(docs: DataFrame, model: LanguageModel, text_col: str = "text") -> DataFrame:
     """``docs`` with ``lang_pred`` and ``lang_score``; columns already so named are replaced.
 

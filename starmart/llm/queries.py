@@ -45,6 +45,13 @@ def language_model(spark: SparkSession, base_path: str) -> language.LanguageMode
     return language.fit(samples.labelled_sample(docs, docs.filter(fold(F.col("doc_id"), 5) != 0), LANGUAGE_SAMPLE, label_col="lang"))
 
 
+def language_floor(spark: SparkSession, base_path: str, model: language.LanguageModel) -> float:
+    """The least score of a text in a known language, from the documents of fold 0 of 5."""
+    docs = table(spark, base_path, "documents")
+    held_out = samples.labelled_sample(docs, docs.filter(fold(F.col("doc_id"), 5) == 0), LANGUAGE_SAMPLE, label_col="lang")
+    return language.lowest_usual_score(model, [text for text, _ in held_out])
+
+
 def packed_sequences(spark: SparkSession, base_path: str) -> DataFrame:
     """Where each piece of each document lies in training sequences of 1,024 tokens."""
     pieces = packing.token_pieces(table(spark, base_path, "documents"), tokenizer_file("byte_bpe_50k.json"),
