@@ -2,7 +2,8 @@
 
 What is normal differs between sources, so no cutoff is fixed. Measures of all documents go into mergeable
 quantile sketches per language and source; a document passes when its measures stay within a distance of
-the middle half of its own group. Groups of few documents use the merged sketches of their language.
+the middle half of its own group. The quantiles of a group are blended with those of its language, which count as
+much as a few documents of the group: the more documents it has, the less its language matters.
 """
 
 from __future__ import annotations
@@ -16,7 +17,7 @@ from starmart.llm.words import NOT_BLANK, runs, words
 WINDOW_WORDS = 3
 LEAST_WORDS = 50
 MOST_REPEATED_PERCENT = 50
-LEAST_GROUP = 200           # documents that a group needs for thresholds of its own
+LANGUAGE_WEIGHT = 10        # documents of a group that weigh as much as its whole language
 SPREADS = 6.0               # distance from the middle half, in widths of it
 # Each measure with the least distance that counts as unusual, for groups whose documents are all alike.
 MEASURES = {
@@ -81,10 +82,11 @@ def thresholds(measured: DataFrame, groups: tuple[str, str] = ("lang", "source")
     by_language = by_group.groupBy(F.col(language).alias("__language")).agg(
         *[F.kll_merge_agg_double(name).alias(f"{name}_all") for name in ratios])
     both = by_group.join(by_language, F.col(language).eqNullSafe(F.col("__language")))
+    own = F.col("__n") / (F.col("__n") + LANGUAGE_WEIGHT)
     bounds = []
     for name, least in MEASURES.items():
-        sketch = F.when(F.col("__n") >= LEAST_GROUP, F.col(name)).otherwise(F.col(f"{name}_all"))
-        low, high = (F.kll_sketch_get_quantile_double(sketch, F.lit(rank)) for rank in (0.25, 0.75))
+        low, high = (own * F.kll_sketch_get_quantile_double(name, F.lit(rank))
+                     + (1 - own) * F.kll_sketch_get_quantile_double(f"{name}_all", F.lit(rank)) for rank in (0.25, 0.75))
         reach = F.greatest(SPREADS * (high - low), F.lit(least))
         bounds += [(low - reach).alias(f"{name}_from"), (high + reach).alias(f"{name}_to")]
     return both.select(F.col(language).alias("__language"), F.col(source).alias("__source"), *bounds)

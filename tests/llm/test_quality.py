@@ -41,6 +41,17 @@ def test_thresholds_follow_the_source(spark):
     assert found[5001] == (False, False) and found[5002] == (True, False) and found[5003] == (True, False)
 
 
+def test_small_sources_are_judged_by_their_own_spread(spark):
+    rng = random.Random(7)
+
+    def text(marked):
+        return " ".join("||" if marked and n % 5 == 0 else f"word{rng.randrange(10**6)}" for n in range(80))
+
+    rows = [(n, text(n < 199), "en", "code" if n < 199 else "prose") for n in range(1500)]
+    found = quality.judge(spark.createDataFrame(rows, "doc_id int, text string, lang string, source string"))
+    assert found.filter("NOT kept").count() == 0
+
+
 def test_empty_table(spark):
     empty = spark.createDataFrame([], "doc_id int, text string, lang string, source string")
     assert quality.judge(empty).count() == 0
