@@ -70,27 +70,25 @@ def find_parts(docs: DataFrame, keys: list[str], text_col: str) -> DataFrame:
 def confirm(parts: DataFrame, keys: list[str], scope: int = SCOPE) -> DataFrame:
     """``parts`` without the weak ones that have no complementary part within ``scope`` characters.
 
-    A weak secret needs an identifier or an endpoint; a weak identifier or endpoint needs a secret that is
-    not weak itself.
+    A secret and an identifier or endpoint complement each other, weak or not. The distance is that between the
+    nearest ends of both parts.
     """
     def of(test) -> Column:
         return F.col("kind").isin([n for n, kind in enumerate(KINDS) if test(kind)])
 
-    weak = of(lambda kind: kind.weak)
+    weak, secret = of(lambda kind: kind.weak), of(lambda kind: kind.role == "secret")
     # A part reaches over the grid cells of its scope; non-overlapping matches keep the parts of a cell few.
     reach = F.sequence(F.floor(F.greatest(F.col("start") - scope, F.lit(0)) / scope), F.floor((F.col("end") + scope) / scope))
     near = parts.select(*[F.col(key).alias(f"__{key}") for key in keys], F.col("start").alias("__start"), F.col("end").alias("__end"),
-                        of(lambda kind: kind.role != "secret").alias("__helps_secret"),
-                        of(lambda kind: kind.role == "secret" and not kind.weak).alias("__helps_other"),
-                        F.explode(reach).alias("__cell"))
-    candidates = parts.filter(weak).withColumn("__own", F.floor(F.col("start") / scope))
+                        secret.alias("__secret"), F.explode(reach).alias("__cell"))
+    own = F.sequence(F.floor(F.col("start") / scope), F.floor(F.col("end") / scope))
+    candidates = parts.filter(weak).select("*", F.explode(own).alias("__own"))
     same = F.col("__own") == F.col("__cell")
     for key in keys:
         same = same & F.col(key).eqNullSafe(F.col(f"__{key}"))
-    complementary = F.when(of(lambda kind: kind.role == "secret"), F.col("__helps_secret")).otherwise(F.col("__helps_other"))
-    linked = candidates.join(near, same & F.col("start").between(F.col("__start") - scope, F.col("__end") + scope)
-                             & complementary, "left_semi")
-    return parts.filter(~weak).unionByName(linked.drop("__own"))
+    close = (F.col("start") <= F.col("__end") + scope) & (F.col("end") >= F.col("__start") - scope)
+    linked = candidates.join(near, same & close & (secret != F.col("__secret")), "left_semi").drop("__own").distinct()
+    return parts.filter(~weak).unionByName(linked)
 
 
 def _digest(spans: Column) -> Column:
