@@ -142,10 +142,13 @@ def keep_one_per_group(docs: DataFrame, shingle: int = 4, max_bits: int = 4, gro
     Rows that repeat both id and text count as one document. Rows without an id can't be named as the
     one that stays or goes, so each of their texts stays once.
     """
-    groups_ = near_duplicates(docs, shingle, max_bits, groups, id_col, text_col)
-    gone = groups_.filter(F.col(id_col) != F.col("component_id")).select(F.col(id_col).alias("__gone")).distinct()
+    # An id may repeat with other texts, so a row goes by its id and text.
+    key = F.when(F.col(id_col).isNotNull(), F.struct(F.col(id_col).alias("id"), F.xxhash64(text_col).alias("text")))
+    groups_ = near_duplicates(docs.select(key.alias("__key"), text_col), shingle, max_bits, groups, "__key", text_col)
+    gone = (groups_.filter(F.col("__key") != F.col("component_id"))
+            .select(F.col("__key.id").alias("__gone"), F.col("__key.text").alias("__gone_text")).distinct())
     digest = F.sha2(F.col(text_col), 256)
-    return (docs.join(gone, docs[id_col] == F.col("__gone"), "left_anti")
+    return (docs.join(gone, (docs[id_col] == F.col("__gone")) & (F.xxhash64(docs[text_col]) == F.col("__gone_text")), "left_anti")
             .withColumn("__text", digest).dropDuplicates([id_col, "__text"]).drop("__text"))
 
 

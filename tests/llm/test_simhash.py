@@ -81,5 +81,12 @@ def test_one_document_of_each_group_stays(spark):
         (0, "no id"), (0, "no id either"), (1, long_text + " end"), (7, "other text of its own"), (8, "")]
 
 
+def test_a_repeated_id_loses_only_the_text_that_has_a_near_copy(spark):
+    long_text = " ".join(f"word{n % 97}x{n % 13}" for n in range(800))
+    rows = [(1, long_text), (5, long_text + " end"), (5, "other text under the same id")]
+    kept = simhash.keep_one_per_group(spark.createDataFrame(rows, "doc_id long, text string"))
+    assert sorted((r.doc_id, r.text) for r in kept.collect()) == [(1, long_text), (5, "other text under the same id")]
+
+
 def test_empty_table(spark):
     assert simhash.near_duplicates(spark.createDataFrame([], SCHEMA)).count() == 0
