@@ -11,7 +11,8 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from starmart.llm import bpe, language, licenses, packing, quality, samples, secrets, similar_vectors, simhash, token_counts, toxicity
+from starmart.llm import (benchmark_overlap, bpe, collocations, language, licenses, packing, quality, samples, secrets,
+                          similar_vectors, simhash, token_counts, toxicity, whitening)
 
 SEQUENCE_TOKENS = 1024
 END_OF_TEXT = 2
@@ -118,3 +119,23 @@ def near_duplicate_embeddings(spark: SparkSession, base_path: str) -> DataFrame:
 def license_notices(spark: SparkSession, base_path: str) -> DataFrame:
     """License notices that each document holds."""
     return licenses.find_notices(table(spark, base_path, "documents"))
+
+
+def whitened_embeddings(spark: SparkSession, base_path: str) -> DataFrame:
+    """Each embedding on the four principal components of all, with unit variance."""
+    found = whitening.whiten(table(spark, base_path, "embeddings"), components=4)
+    return found.withColumn("deviation", F.col("deviation").try_cast("long"))
+
+
+def contaminated_documents(spark: SparkSession, base_path: str) -> DataFrame:
+    """Words of each document that repeat ten or more words of a benchmark item, and a digest of those items' ids."""
+    found = benchmark_overlap.find_passages(table(spark, base_path, "documents"), table(spark, base_path, "benchmark"), window=10)
+    ids = F.array_sort(F.transform("items", lambda item: item.cast("string")))
+    return found.select("doc_id", "n_words", F.size("hits").cast("long").alias("n_hit"), F.size("items").cast("long").alias("n_items"),
+                        F.sha2(F.array_join(ids, ",").cast("binary"), 256).alias("items_sha256"),
+                        (F.size("hits") > 0).alias("contaminated"))
+
+
+def phrase_collocations(spark: SparkSession, base_path: str) -> DataFrame:
+    """The 2,000 phrases of each language whose words attract each other most."""
+    return collocations.find_collocations(table(spark, base_path, "documents"), least=100, longest=5, top=2000)
