@@ -11,6 +11,7 @@ open bins only. Spark sizes the groups by data volume, so a corpus has as many a
 from __future__ import annotations
 
 import os
+import re
 
 import numpy as np
 import pyarrow as pa
@@ -19,8 +20,8 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from starmart.llm.token_counts import chunks
-from starmart.llm.vocabulary import SPLIT_PATTERN, read_json
+from starmart.llm.token_counts import MergeCounter, chunks
+from starmart.llm.vocabulary import SPLIT_PATTERN, ByteLevelBpe, pre_tokens, read_json
 from starmart.udf import ship_by_value
 
 ship_by_value(__name__)
@@ -60,6 +61,22 @@ class SumOfSquares:
         return last_best + 1 if growth[last_best] <= 2 * self._open[size] + 1 else 0
 
 
+def merged_ids(text: str, bpe: ByteLevelBpe, counter: MergeCounter) -> np.ndarray:
+    """Token ids of a text of any kind; slower than the tokenizer library, which gives up on a million blanks in a row."""
+    ids = [np.array([], np.int64)]
+    for part in re.split("(" + "|".join(map(re.escape, bpe.special)) + ")", text) if bpe.special else [text]:
+        if part in bpe.special:
+            ids.append(np.array([bpe.special[part]]))
+            continue
+        words = pre_tokens(part)
+        distinct, tokens = list(dict.fromkeys(words)), {}
+        if distinct:
+            for done, sizes, flat in counter.merge([word.encode() for word in distinct]):
+                tokens.update(zip([distinct[n] for n in done.tolist()], np.split(flat, np.cumsum(sizes)[:-1])))
+        ids += map(tokens.__getitem__, words)
+    return np.concatenate(ids)
+
+
 def token_pieces(docs: DataFrame, vocabulary: str | os.PathLike, end_id: int, capacity: int = 1024,
                  id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """``doc_id, piece, start, length, ids`` for the tokens of each whole text and ``end_id`` after them.
@@ -73,13 +90,18 @@ def token_pieces(docs: DataFrame, vocabulary: str | os.PathLike, end_id: int, ca
     def run(batches):
         bpe = read_json(path)
         encoding = tiktoken.Encoding("corpus", pat_str=SPLIT_PATTERN, mergeable_ranks=bpe.ids, special_tokens=bpe.special)
-        end = np.array([end_id], "<u4")
+        end, counter = np.array([end_id], "<u4"), None
         for batch in batches:
             row = 0
             for part in chunks(batch.column(1).to_pylist()):
                 rows, pieces, starts, lengths, ids = [], [], [], [], []
                 for text in part:
-                    tokens = np.append(encoding.encode_to_numpy(text or "", allowed_special="all"), end).astype("<u4")
+                    try:
+                        tokens = encoding.encode_to_numpy(text or "", allowed_special="all")
+                    except ValueError:  # more white space in a row than its split pattern can take
+                        counter = counter or MergeCounter(bpe)
+                        tokens = merged_ids(text, bpe, counter)
+                    tokens = np.append(tokens, end).astype("<u4")
                     first = (len(tokens) - 1) % capacity + 1
                     cuts = [0, *range(first, len(tokens) + 1, capacity)]
                     flat = tokens.tobytes()

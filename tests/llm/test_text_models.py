@@ -68,6 +68,18 @@ def test_packed_pieces_cover_documents_and_sequences_have_no_gap(spark):
         assert end <= 64
 
 
+def test_packing_a_million_blanks(spark):
+    vocabulary = tokenizer_file("byte_bpe_50k.json")
+    texts = {1: "a" + " " * 1_000_000 + "b<|endoftext|>c", 2: "\n" * 1_000_000, 3: "a" + " " * 5000 + "b<|endoftext|>c"}
+    packed = packing.pack_documents(spark.createDataFrame([*texts.items()], "doc_id int, text string"), vocabulary, end_id=2).collect()
+    n_tokens = {r.doc_id: r.n_tokens for r in token_counts.count_tokens(
+        spark.createDataFrame([*texts.items()], "doc_id int, text string"), vocabulary).collect()}
+    assert {n: sum(r.length for r in packed if r.doc_id == n) - 1 for n in texts} == n_tokens
+    bpe_file = read_json(vocabulary)
+    ids = packing.merged_ids(texts[3], bpe_file, token_counts.MergeCounter(bpe_file)).astype("<u4").tobytes()
+    assert b"".join(bytes(r.ids) for r in sorted(packed, key=lambda r: r.piece) if r.doc_id == 3) == ids + b"\2\0\0\0"
+
+
 def test_sum_of_squares_fills_sequences():
     rng = random.Random(1)
     sizes = sorted((rng.randint(1, 100) for _ in range(5000)), reverse=True)
@@ -104,6 +116,13 @@ def test_held_out_language(corpus):
     assert [guess for guess, _ in language.predict(model, [None, "", "12 !"])] == ["und"] * 3
 
 
+def test_no_language_is_learned_from_nothing(spark):
+    docs = spark.createDataFrame([(1, None, "x", "y"), (2, "text", "x", "y")], SCHEMA)
+    model = language.fit([])
+    assert [(r.lang_pred, r.lang_score) for r in language.identify(docs, model).collect()] == [("und", 0.0)] * 2
+    assert language.identify(docs.limit(0), model).count() == 0 and language.lowest_usual_score(model, ["text"]) == 0
+
+
 def test_models_from_nothing_score_nothing(spark):
     docs = spark.createDataFrame([(1, None, "x", "y"), (2, "text", "x", "y")], SCHEMA)
     rows = toxicity.score_documents(docs, toxicity.fit([])).collect()
