@@ -102,12 +102,13 @@ def fit(sample: list[tuple[str, str]], epochs: int = 8, windows_per_language: in
     """A network from (text, language) pairs, trained by stochastic gradient steps with Adam.
 
     Each language gives the same number of windows, drawn at random places; half of them are cut short, so
-    that short documents are known too.
+    that short documents are known too. Without any text the model knows no language.
     """
     rng = np.random.default_rng(seed)
     languages = tuple(sorted({language for _, language in sample}))
     if not languages:
-        raise ValueError("no labelled text to learn languages from")
+        nothing = np.zeros(0, np.float32)
+        return LanguageModel((), (), nothing, nothing, nothing)
     rows, truth = [], []
     for n, language in enumerate(languages):
         texts = [text.encode() for text, known in sample if known == language]
@@ -147,10 +148,10 @@ def fit(sample: list[tuple[str, str]], epochs: int = 8, windows_per_language: in
 
 
 def predict(model: LanguageModel, texts: list[str | None]) -> list[tuple[str, float]]:
-    """Language and probability of each text; ``und`` and 0 for a null text or one without a letter."""
+    """Language and probability of each text; ``und`` and 0 for a null text, one without a letter, or a model without languages."""
     out = []
     for text in texts:
-        if not text or not any(map(str.isalpha, text)):
+        if not text or not model.languages or not any(map(str.isalpha, text)):
             out.append((UNKNOWN, 0.0))
             continue
         rows = text_windows(text.encode())
@@ -174,7 +175,7 @@ def lowest_usual_score(model: LanguageModel, texts: list[str], lost: float = 0.0
 def identify(docs: DataFrame, model: LanguageModel, text_col: str = "text") -> DataFrame:
     """``docs`` with ``lang_pred`` and ``lang_score``; columns already so named are replaced.
 
-    Every row and every other column stays as it is.
+    Null and empty texts and those without a letter give ``und`` and 0, as does a model that knows no language. Every row and every other column stays as it is.
     """
     def run(batches):
         for batch in batches:
