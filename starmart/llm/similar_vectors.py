@@ -156,22 +156,23 @@ def near_duplicate_vectors(vectors: DataFrame, threshold: float = 0.9, id_col: s
                            vector_col: str = "embedding") -> DataFrame:
     """``vec_id, n_links, component_id, kept`` per row of ``vectors``, linked at a cosine of ``threshold`` or more.
 
-    Null, empty and zero vectors and those with null or non-finite components link with nothing, nor do
-    vectors of another length than most. Repeated rows are linked copies. Other columns are ignored.
+    Null, empty and zero vectors and those with null or non-finite components link with nothing. Vectors of different
+    lengths don't link either; each length is joined by itself. Repeated rows are linked copies. Other columns are ignored.
     """
     rows = vectors.select(F.col(id_col).alias("id"), F.col(vector_col).cast("array<double>").alias("vector"))
     finite = F.forall("vector", lambda x: x.isNotNull() & ~F.isnan(x) & (F.abs(x) < float("inf")))
-    usable = rows.filter(finite & F.exists("vector", lambda x: x != 0))
-    common = usable.groupBy(F.size("vector").alias("n")).count().orderBy(F.desc("count"), "n").first()
-    rows = rows.withColumn("class", F.when(finite & F.exists("vector", lambda x: x != 0)
-                                           & (F.size("vector") == (common["n"] if common else 0)), F.xxhash64("vector")))
-    alone = rows.filter("class IS NULL").select("id", F.lit(0).cast("long").alias("n_links"), F.col("id").alias("component_id"))
+    rows = rows.withColumn("class", F.when(finite & F.exists("vector", lambda x: x != 0), F.xxhash64("vector")))
+    found = rows.filter("class IS NULL").select("id", F.lit(0).cast("long").alias("n_links"), F.col("id").alias("component_id"))
     named = rows.filter("class IS NOT NULL")
-    if common:
-        classes = stored(named.groupBy("class").agg(F.first("vector").alias("vector"), F.count(F.lit(1)).alias("copies"),
-                                                    F.min("id").alias("least")), "vector_classes")
-        alone = alone.unionByName(_linked(named.select("id", "class"), classes, threshold))
-    return alone.select(F.col("id").alias(id_col), "n_links", "component_id",
+    # divided by their largest component first, very small and very large vectors have a length that doubles can hold
+    largest = F.array_max(F.transform("vector", F.abs))
+    classes = stored(named.groupBy("class").agg(F.first("vector").alias("vector"), F.count(F.lit(1)).alias("copies"), F.min("id").alias("least"))
+                     .withColumn("vector", F.transform("vector", lambda x: x / largest)).withColumn("length", F.size("vector")),
+                     "vector_classes")
+    for row in classes.select("length").distinct().orderBy("length").collect():  # a number per vector length
+        same = classes.filter(F.col("length") == row["length"]).drop("length")
+        found = found.unionByName(_linked(named.filter(F.size("vector") == row["length"]).select("id", "class"), same, threshold))
+    return found.select(F.col("id").alias(id_col), "n_links", "component_id",
                         F.col("id").eqNullSafe(F.col("component_id")).alias("kept"))
 
 

@@ -56,3 +56,12 @@ def test_table_without_usable_vectors(spark):
     table = spark.createDataFrame([(1, None), (2, [0.0])], "vec_id long, embedding array<double>")
     assert sorted(tuple(r) for r in similar_vectors.near_duplicate_vectors(table).collect()) == [(1, 0, 1, True), (2, 0, 2, True)]
     assert similar_vectors.near_duplicate_vectors(table.limit(0)).count() == 0
+
+
+def test_other_lengths_and_extreme_sizes(spark):
+    rows = [(1, [1.0, 2.0]), (2, [2.0, 4.0]), (3, [1.0, 2.0, 3.0]), (4, [1.0, 2.0, 3.0]), (5, [1e-200, 2e-200]), (6, [1e300, 2e300]),
+            (7, [-1.0, 2.0]), (8, [5e-324, 0.0])]
+    table = spark.createDataFrame(rows, "vec_id long, embedding array<double>")
+    assert sorted(tuple(r) for r in similar_vectors.near_duplicate_vectors(table).collect()) == [
+        (1, 3, 1, True), (2, 3, 1, False), (3, 1, 3, True), (4, 1, 3, False), (5, 3, 1, False), (6, 3, 1, False), (7, 0, 7, True),
+        (8, 0, 8, True)]
