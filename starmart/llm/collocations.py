@@ -30,6 +30,7 @@ ship_by_value(__name__)
 UNKNOWN = "und"
 BREAK = b"\n"
 LOWER_PIECES = bytes(10 if chr(b) in ".,;:!?\n\v\f\r" else b for b in LOWER)    # whatever ends a piece becomes a break
+SHARES = 256            # tasks that may share the phrases of one language
 COUNTS = "lang string, phrase string, size int, n long"
 
 
@@ -165,9 +166,11 @@ def find_collocations(docs: DataFrame, least: int = 100, longest: int = 5, top:
         return stream.filter(always).select("lang", F.array_join(F.slice(words, start, F.col("size") - 1), " ").alias("phrase"))
 
     covered = inside(lefts, "lefts", F.lit(1)).unionByName(inside(rights, "rights", F.lit(2)))
+    # a language is dealt over many tasks, as one of them may hold most phrases
+    totals = counts.filter("size = 0").select("lang", F.col("n").alias("total"), F.explode(F.sequence(F.lit(0), F.lit(SHARES - 1))).alias("share"))
     both = (lefts.join(rights.select("lang", "phrase", "rights").hint("merge"), ["lang", "phrase"])
             .join(covered.hint("merge"), ["lang", "phrase"], "left_anti")
-            .join(counts.filter("size = 0").select("lang", F.col("n").alias("total")), "lang"))
+            .withColumn("share", F.pmod(F.xxhash64("phrase"), F.lit(SHARES))).join(totals, ["lang", "share"]))
 
     def cut(k: Column) -> Column:
         left, right = F.get("lefts", k - 1), F.get("rights", F.col("size") - k - 1)
