@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from starmart.functions.clock import utc_date, utc_instant
 from starmart.operators import graph, quality_io, similarity, sketches
+from starmart.plans import customers as customer_plans
 from starmart.plans import gold, models, reports, silver
 from starmart.plans.refresh import CustomerHistoryMerge, WarehouseRefresh, landed_between
 from starmart.session import scratch_path
@@ -72,6 +73,32 @@ def customer_history(spark: SparkSession, base_path: str) -> DataFrame:
     return Warehouse(spark, base_path).customer_history
 
 
+def customer_history_all_sources(spark: SparkSession, base_path: str) -> DataFrame:
+    """Type 2 customer dimension that also opens versions for changes sent only by the ERP."""
+    w = Warehouse(spark, base_path)
+    return customer_plans.history_all_sources(w.customers, w.demographics, w.locations)
+
+
+def customer_change_feed(spark: SparkSession, base_path: str) -> DataFrame:
+    """Customers that are new or changed in the customer dimension, per daily refresh."""
+    w = Warehouse(spark, base_path)
+    return customer_plans.change_feed(w.customers, w.demographics, w.locations)
+
+
+def customer_history_as_of_refresh(spark: SparkSession, base_path: str, refresh_day: dt.date = dt.date(2025, 1, 1)) -> DataFrame:
+    """The customer dimension exactly as the refresh of ``refresh_day`` published it."""
+    w = Warehouse(spark, base_path)
+    customers, demographics, locations = [
+        landed_between(rows, None, refresh_day, "dwh_create_date") for rows in (w.customers, w.demographics, w.locations)]
+    return gold.dim_customers(silver.current_customers(silver.latest_customers(customers), demographics, locations))
+
+
+def golden_customers(spark: SparkSession, base_path: str) -> DataFrame:
+    """One surviving record per person from all CRM and ERP rows."""
+    w = Warehouse(spark, base_path)
+    return customer_plans.golden_customers(w.customers, w.demographics, w.locations, customer_identity_clusters(spark, base_path))
+
+
 def product_history(spark: SparkSession, base_path: str) -> DataFrame:
     """Type 2 product dimension keyed by product version id."""
     return Warehouse(spark, base_path).product_history
@@ -365,8 +392,8 @@ def route_files(spark: SparkSession, base_path: str) -> DataFrame:
 
 
 def infer_feed_schema(spark: SparkSession, base_path: str) -> DataFrame:
-    """Each feed's column list from its earliest file, with the count of files that disagree."""
-    return landing.infer_feed_schema(landing.parse_lines(delivered_lines(spark, base_path)))
+    """Each feed's column list from its earliest file, kept for later runs, with the count of files that disagree."""
+    return Lander(spark, scratch_path(spark, "landing")).infer_schemas(delivered_lines(spark, base_path))
 
 
 def _landed(spark: SparkSession, base_path: str) -> Lander:

@@ -278,3 +278,37 @@ def cumulative_before(probes: DataFrame, probe_key: str, probe_time: str, facts:
     found = walked.filter(F.col("__is_fact") == 0).select(
         *[F.col(f"__probe.{c}").alias(c) for c in probe_cols], *outputs.keys())
     return found.unionByName(keyless)
+
+
+def states_over_time(winners: DataFrame, key: str, match: str, facts: list) -> DataFrame:
+    """Each winner with the running maxima of its facts, once per period in which either changed.
+
+    ``winners`` comes from ``running_winners`` with the single ``key``. ``facts`` is a list of ``(frame, key, period, {output
+    name: column})`` with one row per key and period, found by the winner's ``match`` column; an output is the ``max``
+    (NULL lowest) of its column over all periods up to the row's own, ``__period``. Periods before a winner's first count there.
+    """
+    outputs = {name: frame.schema[source].dataType for frame, _, _, columns in facts for name, source in columns.items()}
+    spans = winners.select(key, F.col(match).alias("__match"), "__from", "__until")
+    changes = winners.select(key, "__from", F.col("__from").alias("__period"), *[F.lit(None).cast(t).alias(n) for n, t in outputs.items()])
+    for frame, fact_key, period, columns in facts:
+        known = frame.select(F.col(fact_key).alias("__match"), F.col(period).alias("__fact"), *[F.col(c).alias(n) for n, c in columns.items()])
+        met = spans.join(known, "__match").filter(F.col("__until").isNull() | (F.col("__fact") < F.col("__until")))
+        changes = changes.unionByName(
+            met.groupBy(key, "__from", F.greatest("__fact", "__from").alias("__period")).agg(*[F.max(n).alias(n) for n in columns]),
+            allowMissingColumns=True)
+    per_period = changes.groupBy(key, "__from", "__period").agg(*[F.max(n).alias(n) for n in outputs])
+    so_far = Window.partitionBy(key, "__from").orderBy("__period").rowsBetween(Window.unboundedPreceding, 0)
+    return (per_period.select(key, "__from", "__period", *[F.max(n).over(so_far).alias(n) for n in outputs])
+            .join(winners, [key, "__from"]))
+
+
+def row_changes(before: DataFrame, after: DataFrame) -> DataFrame:
+    """``row_count`` of ``after``, and the rows ``removed`` and ``added`` since ``before``, in one row.
+
+    Whole rows are compared, repeats counted, NULL equal to NULL. Copies are added up before they are shuffled.
+    """
+    signed = before.withColumn("__n", F.lit(-1)).unionByName(after.withColumn("__n", F.lit(1)))
+    per_row = signed.groupBy(*before.columns).agg(F.sum("__n").alias("__net"), F.count_if(F.col("__n") > 0).alias("__after"))
+    return per_row.agg(F.coalesce(F.sum("__after"), F.lit(0)).alias("row_count"),
+                       F.coalesce(F.sum(F.greatest(-F.col("__net"), F.lit(0))), F.lit(0)).alias("removed"),
+                       F.coalesce(F.sum(F.greatest(F.col("__net"), F.lit(0))), F.lit(0)).alias("added"))

@@ -227,14 +227,14 @@ def customer_history(customers: DataFrame, demographics: DataFrame, locations: D
         (demo_daily, "cid", "__day", {"__bdate": "__bdate", "__gen_bdate": "__gen_bdate"}),
         (loc_daily, "cid", "__day", {"__cntry": "__cntry"}),
     ])
-    unified = with_loc.select(*_unified_with_greatest_match())
+    unified = with_loc.select(*unified_with_greatest_match())
     # one winner per key and day, and winners of different days never share a load stamp, so a
     # key holds at most one row per load day
     return H.scd2(unified, "customer_key", "change_timestamp", CUSTOMER_TRACKED, UNIFIED_CUSTOMER_COLUMNS,
                   unique=True, split_hot_keys=False)
 
 
-def _unified_with_greatest_match() -> list:
+def unified_with_greatest_match() -> list:
     """Unified customer columns from a CRM row and the summaries of its ERP rows."""
     crm_unknown = F.col("cst_gndr") == UNKNOWN
     return [
@@ -262,7 +262,7 @@ def current_customers(latest: DataFrame, demographics: DataFrame, locations: Dat
     loc = (locations.filter(F.col("cid").isNotNull()).groupBy(F.col("cid").alias("__loc_cid"))
            .agg(F.max("cntry").alias("__cntry")))
     return (latest.join(demo, F.col("cst_key") == F.col("__demo_cid"), "left")
-            .join(loc, F.col("cst_key") == F.col("__loc_cid"), "left").select(*_unified_with_greatest_match()))
+            .join(loc, F.col("cst_key") == F.col("__loc_cid"), "left").select(*unified_with_greatest_match()))
 
 
 def customer_keys(customers: DataFrame) -> DataFrame:
