@@ -15,10 +15,11 @@ from starmart.functions.clock import utc_date, utc_instant
 from starmart.operators import graph, quality_io, similarity, sketches
 from starmart.plans import customers as customer_plans
 from starmart.plans import gold, models, reports, silver
-from starmart.plans.refresh import CustomerHistoryMerge, WarehouseRefresh, landed_between
+from starmart.plans.merges import CustomerHistoryMerge, ProductHistoryMerge, SalesLineMerge
+from starmart.plans.refresh import WarehouseRefresh, landed_between
 from starmart.session import scratch_path
 from starmart.sources import landing
-from starmart.sources.feeds import FEEDS, read_feed, read_table
+from starmart.sources.feeds import FEEDS, read_feed, read_table, routed
 from starmart.sources.lander import Lander
 from starmart.warehouse import Warehouse
 
@@ -164,6 +165,11 @@ def check_expectations(spark: SparkSession, base_path: str) -> DataFrame:
     return quality_io.counts_frame(spark, results)
 
 
+def enforce_expectations(spark: SparkSession, base_path: str) -> DataFrame:
+    """Rows left out of a warehouse that is built only from rows passing every quality rule, with the rules they broke."""
+    return Warehouse(spark, base_path, passing_only=True).set_aside()
+
+
 def expectation_failures_by_file(spark: SparkSession, base_path: str) -> DataFrame:
     """Rule failures per cleaned table, rule and source file."""
     w = Warehouse(spark, base_path)
@@ -305,6 +311,24 @@ def sales_by_product_line(spark: SparkSession, base_path: str) -> DataFrame:
     return reports.sales_by_product_line(w.fact_sales_current, w.dim_products)
 
 
+def gross_margin_by_category(spark: SparkSession, base_path: str) -> DataFrame:
+    """Gross margin per order month and category, at the product cost in effect on each order date."""
+    w = Warehouse(spark, base_path)
+    priced = gold.fact_sales_point_in_time(w.sales, w.products, w.customer_history, keep=("sls_quantity",))
+    return reports.gross_margin_by_category(priced.withColumnRenamed("sls_quantity", "quantity"), w.dim_products)
+
+
+def sales_by_segment(spark: SparkSession, base_path: str) -> DataFrame:
+    """Revenue, orders, lines and buyers per customer segment and order month."""
+    return reports.sales_by_segment(Warehouse(spark, base_path).fact_sales_current, customer_segments(spark, base_path))
+
+
+def sales_cube(spark: SparkSession, base_path: str) -> DataFrame:
+    """Sales totals for every subset of month, country, category and product line."""
+    w = Warehouse(spark, base_path)
+    return reports.sales_cube(w.fact_sales_current, w.dim_customers, w.dim_products)
+
+
 def customer_lifetime_value(spark: SparkSession, base_path: str) -> DataFrame:
     """Orders, lines, revenue and first and last order per customer."""
     return reports.customer_lifetime_value(Warehouse(spark, base_path).fact_sales_current)
@@ -493,10 +517,9 @@ SAMPLE_SEED = 20240101
 def sample_sales_by_month(spark: SparkSession, base_path: str) -> DataFrame:
     """A reproducible 1% sample of sales lines; each line is kept independently, so every order month
     (the stratum, NULL dates included) keeps about 1% of its lines."""
-    # cleaning maps rows one to one, so the raw rows are sampled first; the raw scan's splits depend
-    # only on the stored files, which keeps the sample the same on any number of cores
-    raw = read_feed(spark, base_path, "crm_sales_details", spread=False)
-    sales = silver.clean_sales(sketches.bernoulli_sample(raw, SAMPLE_FRACTION, SAMPLE_SEED))
+    # cleaning maps rows one to one, so the raw rows are sampled first
+    raw = read_table(spark, base_path, "crm_sales_details", spread=False)
+    sales = silver.clean_sales(routed(sketches.sample_stored_rows(raw, SAMPLE_FRACTION, SAMPLE_SEED), "crm_sales_details"))
     return sales.select(
         "sls_ord_num", "sls_prd_key", "sls_cust_id", "sls_order_dt", "sls_sales", "sls_quantity")
 
@@ -559,25 +582,70 @@ def load_days(spark: SparkSession, base_path: str, tables: list[str]) -> list[dt
     return [r.d for r in days.distinct().orderBy("d").collect()]
 
 
-def refresh_warehouse(spark: SparkSession, base_path: str) -> DataFrame:
-    """Refresh all published tables once per load day in day order, then once more with nothing new."""
+def load_spans(days: list[dt.date], months: int) -> list[tuple[dt.date, dt.date]]:
+    """First and last load day of each calendar span of ``months`` months, in order: the steps in which a backlog is merged."""
+    spans = {}
+    for day in days:
+        spans.setdefault((day.year * 12 + day.month - 1) // months, []).append(day)
+    return [(loads[0], loads[-1]) for _, loads in sorted(spans.items())]
+
+
+def refresh_warehouse(spark: SparkSession, base_path: str, months: int = 3) -> DataFrame:
+    """Refresh all published tables over all loads in order, then once more with nothing new.
+
+    The backlog is worked off in spans of ``months`` months; the tables end up as after daily runs.
+    """
     refresh = WarehouseRefresh(spark, base_path, scratch_path(spark, "warehouse"))
-    days = load_days(spark, base_path, [f.table for f in FEEDS])
-    for day in days + days[-1:]:
-        refresh.run(day)
+    spans = load_spans(load_days(spark, base_path, [f.table for f in FEEDS]), months)
+    for _, last in spans + spans[-1:]:
+        refresh.run(last)
     return refresh.row_counts()
 
 
-def merge_customer_changes(spark: SparkSession, base_path: str) -> DataFrame:
-    """Customer type 2 history merged one load day at a time, with the last day replayed."""
+def merge_customer_changes(spark: SparkSession, base_path: str, months: int = 3) -> DataFrame:
+    """Customer type 2 history merged load by load, with the last load replayed.
+
+    The backlog is merged in order in spans of ``months`` months; the history is the same as after daily merges, since each
+    row keeps its load day.
+    """
     w = Warehouse(spark, base_path)
     merge = CustomerHistoryMerge(spark, scratch_path(spark, "customer-merge"))
-    days = load_days(spark, base_path, ["crm_cust_info", "erp_cust_az12", "erp_loc_a101"])
+    spans = load_spans(load_days(spark, base_path, ["crm_cust_info", "erp_cust_az12", "erp_loc_a101"]), months)
+    for span in spans + spans[-1:]:
+        merge.run(str(span[0]), *[landed_between(rows, *span, "dwh_create_date") for rows in (w.customers, w.demographics, w.locations)])
+    return merge.history()
+
+
+def merge_product_changes(spark: SparkSession, base_path: str) -> DataFrame:
+    """Product type 2 history merged one load day at a time, with the last day replayed."""
+    merge = ProductHistoryMerge(spark, scratch_path(spark, "product-merge"))
+    products, categories = (read_feed(spark, base_path, table) for table in ("crm_prd_info", "erp_px_cat_g1v2"))
+    days = load_days(spark, base_path, ["crm_prd_info", "erp_px_cat_g1v2"])
     for day in days + days[-1:]:
-        merge.run(*[landed_between(rows, day, day, "dwh_create_date") for rows in (w.customers, w.demographics, w.locations)])
+        merge.run(str(day), silver.clean_products(landed_between(products, day, day)), silver.clean_categories(landed_between(categories, day, day)))
     return merge.history()
 
 
+def merge_sales_lines(spark: SparkSession, base_path: str, months: int = 3) -> DataFrame:
+    """Sales lines merged from daily loads so that repeated lines and re-sent files count once.
+
+    The backlog is merged in order in spans of ``months`` months, the last one twice; each load day keeps its own lines.
+    """
+    merge = SalesLineMerge(spark, scratch_path(spark, "sales-merge"))
+    sales = read_feed(spark, base_path, "crm_sales_details")
+    spans = load_spans(load_days(spark, base_path, ["crm_sales_details"]), months)
+    for span in spans + spans[-1:]:
+        merge.run(landed_between(sales, *span))
+    return merge.lines()
+
+
+def withdraw_delivery(spark: SparkSession, base_path: str, load_day: dt.date = dt.date(2025, 3, 9)) -> DataFrame:
+    """Rows removed from and added to each published table when everything landed on ``load_day`` is taken back."""
+    refresh = WarehouseRefresh(spark, base_path, scratch_path(spark, "warehouse"))
+    refresh.run(max([*load_days(spark, base_path, [f.table for f in FEEDS]), load_day]))
+    return refresh.withdraw(load_day)
+
+
 def product_dim_as_of(spark: SparkSession, base_path: str) -> DataFrame:
     """The product dimension as it stood at 2025-01-01 00:00 UTC, from the type 2 history."""
     return reports.product_dim_as_of(Warehouse(spark, base_path).product_history)

@@ -57,3 +57,8 @@ def failures_by(df: DataFrame, table_name: str, rules: Mapping[str, str], by: st
     return (exploded
             .select(F.lit(table_name).alias("table_name"), F.col("r.rule").alias("rule"), F.col(by),
                     F.col("r.failed").cast("bigint").alias("failed"), F.col("rows").cast("bigint").alias("rows")))
+
+
+def failed_rules(rules: Mapping[str, str]) -> Column:
+    """The names of the rules that a row fails, in alphabetical order."""
+    return F.array_compact(F.array(*[F.when(~passes(rules[name]), F.lit(name)) for name in sorted(rules)]))

@@ -67,5 +67,15 @@ def heavy_hitters(df: DataFrame, column: str, support: float, k: int = 1000) ->
 
 
 def bernoulli_sample(df: DataFrame, fraction: float, seed: int) -> DataFrame:
-    """Keep each row independently with probability ``fraction``; same seed and input, same sample."""
+    """Keep each row independently with probability ``fraction``; same seed and partitions, same sample."""
     return df.sample(withReplacement=False, fraction=fraction, seed=seed)
+
+
+def sample_stored_rows(df: DataFrame, fraction: float, seed: int) -> DataFrame:
+    """Keep each row of Parquet files independently with probability ``fraction``; same seed and files, same sample.
+
+    A row is chosen by a hash of its file's name and its place there, so the sample does not depend on how the files are
+    split among tasks.
+    """
+    chance = F.shiftrightunsigned(F.xxhash64(F.lit(seed), "_metadata.file_name", "_metadata.row_index"), 11) / float(1 << 53)
+    return df.filter(chance < fraction)

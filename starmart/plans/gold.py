@@ -83,9 +83,12 @@ def dim_products(product_versions: DataFrame) -> DataFrame:
     return H.current_rows(product_versions).select(*DIM_PRODUCT_COLUMNS)
 
 
-def fact_sales_point_in_time(sales: DataFrame, products: DataFrame, customer_versions: DataFrame) -> DataFrame:
+def fact_sales_point_in_time(sales: DataFrame, products: DataFrame, customer_versions: DataFrame,
+                             keep: tuple[str, ...] = ()) -> DataFrame:
     """Each sale with the product version in effect on its order date and the customer as known then.
 
+    ``keep`` names further columns of ``sales`` to add.
+
     Both lookups are resolved on the distinct (lookup key, order date) pairs first, which are far
     fewer than sales lines, and joined back with an equi-join on the pair. That keeps the range
     condition away from the large side and spreads a hot product over its order dates.
@@ -118,4 +121,4 @@ def fact_sales_point_in_time(sales: DataFrame, products: DataFrame, customer_ver
                  "left"))
     return out.select(F.col("s.sls_ord_num").alias("order_number"), F.col("s.sls_prd_key"),
                       F.col("s.sls_order_dt").alias("order_date"), F.col("s.sls_sales").alias("sales_amount"),
-                      "product_key", "cost", "customer_key", "marital_status", "country")
+                      "product_key", "cost", "customer_key", "marital_status", "country", *[F.col(f"s.{c}") for c in keep])

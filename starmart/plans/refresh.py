@@ -1,6 +1,6 @@
-"""Stateful warehouse maintenance: the layered refresh and the incremental customer history merge.
+"""Stateful maintenance of the whole warehouse.
 
-Both keep their state in folders under a target path (on shared storage in a cluster) and are safe
+The refresh keeps its state in folders under a target path (on shared storage in a cluster) and is safe
 to re-run: every write either replaces a whole rebuilt table or replaces exactly the partitions of
 the load being processed (dynamic partition overwrite), and a run commits by writing its progress
 row last. A run that dies before that is simply run again.
@@ -18,11 +18,9 @@ day is looked at again; feeds without new rows are skipped:
 
 A run that finds no new rows writes only its progress row, so it changes no table.
 
-``CustomerHistoryMerge.run(rows)`` keeps the type 2 customer history incrementally: each load is
-appended to change logs partitioned by load day, the customers it touches (directly, or through a
-customer number an ERP row names) are mapped to key buckets, and only those buckets of the stored
-history are recomputed from the logs. Late rows therefore land in the right place, and replaying a
-load rewrites the same rows.
+``WarehouseRefresh.withdraw(day)`` takes back everything that landed on one day: its raw rows are copied to a folder of
+their own, the day enters a list that every read of landed or appended rows leaves out from then on, and all tables
+that depend on such rows are built again.
 """
 
 from __future__ import annotations
@@ -38,9 +36,9 @@ from starmart.functions.clock import utc_date, utc_instant
 from starmart.operators import history as H
 from starmart.operators.quality import observe_rules
 from starmart.plans import gold, silver
-from starmart.session import exists, list_dir, read_text, write_text
-from starmart.sources.feeds import read_feed
-from starmart.sources.files import refresh_table
+from starmart.session import exists, list_dir, read_text, stored, write_text
+from starmart.sources.feeds import FEEDS, read_feed, read_table
+from starmart.sources.files import refresh_table, replace_partitions
 
 # Tables the refresh publishes: name -> (layer, comment). Order is dependency order.
 TABLES = {
@@ -60,6 +58,9 @@ TABLES = {
     "dim_products": ("gold", "Current product dimension"),
 }
 
+# Tables whose rows are compared before and after a delivery is withdrawn.
+PUBLISHED = ("customer_history", "product_history", "fact_sales", "dim_customers", "dim_products")
+
 APPENDED = {
     "clean_customers": ("crm_cust_info", silver.clean_customers),
     "clean_sales": ("crm_sales_details", silver.clean_sales),
@@ -109,12 +110,24 @@ class WarehouseRefresh:
         progress = self._progress()
         return dt.date.fromisoformat(progress["through_day"]) if progress else None
 
+    def withdrawn_days(self) -> list[dt.date]:
+        """The load days taken back, in order."""
+        path = f"{self.target}/_refresh/withdrawn.json"
+        return [dt.date.fromisoformat(day) for day in json.loads(read_text(self.spark, path))] if exists(self.spark, path) else []
+
+    def _landed(self, feed: str, first: dt.date | None, last: dt.date) -> DataFrame:
+        """A feed's rows landed from ``first`` to ``last``, without days taken back."""
+        rows = landed_between(read_feed(self.spark, self.source, feed), first, last)
+        for day in self.withdrawn_days():
+            rows = rows.filter((F.col("loaded_at") < _midnight(day)) | (F.col("loaded_at") >= _midnight(day + dt.timedelta(days=1))))
+        return rows
+
     def _clean(self, table: str, raw: DataFrame) -> DataFrame:
         return silver.clean_demographics(raw, self.as_of) if table == "clean_demographics" else APPENDED[table][1](raw)
 
     def _count_landed(self, feed: str, first: dt.date | None, last: dt.date) -> tuple[int, int]:
         """Rows of a feed landed from ``first`` to ``last``, and those of ``last`` alone."""
-        rows = landed_between(read_feed(self.spark, self.source, feed), first, last)
+        rows = self._landed(feed, first, last)
         return tuple(rows.agg(F.count(F.lit(1)), F.count_if(F.col("loaded_at") >= _midnight(last))).first())
 
     def table(self, name: str) -> DataFrame:
@@ -122,9 +135,14 @@ class WarehouseRefresh:
             return self._clean(name, read_feed(self.spark, self.source, APPENDED[name][0]).limit(0))
         if name == "latest_customers" and not self._has(name):
             return silver.latest_customers(self.table("clean_customers").limit(0))
-        df = self.spark.read.parquet(self.path(name))
+        df = self._appended(name) if name in APPENDED else self.spark.read.parquet(self.path(name))
         return df.drop("load_date", "bucket") if name in APPENDED or name == "latest_customers" else df
 
+    def _appended(self, name: str) -> DataFrame:
+        df = self.spark.read.parquet(self.path(name))
+        withdrawn = self.withdrawn_days()
+        return df.filter(~F.col("load_date").isin(withdrawn)) if withdrawn else df
+
     def _has(self, name: str) -> bool:
         return exists(self.spark, self.path(name)) and bool(
             [n for n in list_dir(self.spark, self.path(name)) if not n.startswith("_") and not n.startswith(".")])
@@ -141,9 +159,9 @@ class WarehouseRefresh:
         quality = {}
 
         def append(table):
-            raw = landed_between(read_feed(self.spark, self.source, APPENDED[table][0]), last, through_day)
+            raw = self._landed(APPENDED[table][0], last, through_day)
             cleaned = self._clean(table, raw).withColumn("load_date", utc_date("dwh_create_date"))
-            observed, observation = observe_rules(cleaned, table, silver.rules_for(table))
+            observed, observation = observe_rules(cleaned, table, silver.rules_for(table, self.as_of))
             (observed.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
              .partitionBy("load_date").parquet(self.path(table)))
             return table, {k: int(v) for k, v in observation.get.items()}
@@ -157,11 +175,7 @@ class WarehouseRefresh:
 
         if new or run_id == 0:
             if run_id == 0 or "crm_prd_info" in new:
-                product_raw = landed_between(read_feed(self.spark, self.source, "crm_prd_info"), None, through_day)
-                products = silver.clean_products(product_raw)
-                observed, observation = observe_rules(products, "clean_products", silver.rules_for("clean_products"))
-                observed.write.mode("overwrite").parquet(self.path("clean_products"))
-                quality["clean_products"] = {k: int(v) for k, v in observation.get.items()}
+                quality["clean_products"] = self._rebuild_clean_products(through_day)
             if "crm_cust_info" in new:
                 self._merge_latest_customers(last)
             self._rebuild(run_id == 0 or bool(new & {"crm_prd_info", "erp_px_cat_g1v2"}))
@@ -169,8 +183,34 @@ class WarehouseRefresh:
         self._commit(run_id, through_day, quality, {feed: rows for feed, (_, rows) in landed.items()})
         return quality
 
+    def _rebuild_clean_products(self, through_day: dt.date) -> dict:
+        products = silver.clean_products(self._landed("crm_prd_info", None, through_day))
+        observed, observation = observe_rules(products, "clean_products", silver.rules_for("clean_products"))
+        observed.write.mode("overwrite").parquet(self.path("clean_products"))
+        return {k: int(v) for k, v in observation.get.items()}
+
+    def withdraw(self, day: dt.date) -> DataFrame:
+        """Take back all rows landed on ``day``; gives ``table_name, row_count, removed, added`` per published table.
+
+        The tables end up as if that day's files had never come, and later runs leave the day out too. Withdrawing a day
+        again, or one without rows, changes nothing. A withdrawal that failed half-way is simply run again.
+        """
+        before = {name: stored(self.table(name), f"before_{name}") for name in PUBLISHED}
+        for feed in FEEDS:
+            rows = landed_between(read_table(self.spark, self.source, feed.table), day, day)
+            replace_partitions(rows.withColumn("load_date", F.lit(day)), f"{self.target}/_withdrawn/{feed.table}", "load_date")
+        days = sorted({*self.withdrawn_days(), day})
+        write_text(self.spark, f"{self.target}/_refresh/withdrawn.json", json.dumps([d.isoformat() for d in days]))
+        self._rebuild_clean_products(self.last_day())
+        bucket_of = F.pmod(F.hash("cst_id"), F.lit(self.buckets))
+        latest = silver.latest_customers(self.table("clean_customers")).withColumn("bucket", bucket_of)
+        latest.write.mode("overwrite").partitionBy("bucket").parquet(self.path("latest_customers"))
+        self._rebuild()
+        changes = [(name, *H.row_changes(before[name], self.table(name)).first()) for name in PUBLISHED]
+        return self.spark.createDataFrame(changes, "table_name string, row_count bigint, removed bigint, added bigint")
+
     def _merge_latest_customers(self, since: dt.date | None) -> None:
-        new = self.spark.read.parquet(self.path("clean_customers"))
+        new = self._appended("clean_customers")
         if since:
             new = new.filter(F.col("load_date") >= F.lit(since))
         new = new.drop("load_date")
@@ -234,65 +274,3 @@ class WarehouseRefresh:
         for p in parts[1:]:
             out = out.unionByName(p)
         return out
-
-
-class CustomerHistoryMerge:
-    """Type 2 customer history maintained one load at a time from the three customer feeds."""
-
-    def __init__(self, spark: SparkSession, target: str, buckets: int = BUCKETS):
-        self.spark = spark
-        self.target = target.rstrip("/")
-        self.buckets = buckets
-
-    def log_path(self, name: str) -> str:
-        return f"{self.target}/log/{name}"
-
-    @property
-    def history_path(self) -> str:
-        return f"{self.target}/history"
-
-    def _read_log(self, name: str) -> DataFrame:
-        return self.spark.read.parquet(self.log_path(name)).drop("load_date")
-
-    def run(self, customers: DataFrame, demographics: DataFrame, locations: DataFrame) -> None:
-        """Merge one load: cleaned rows of the three feeds that landed in it."""
-        for name, df in (("customers", customers), ("demographics", demographics), ("locations", locations)):
-            (df.withColumn("load_date", utc_date("dwh_create_date")).write.mode("overwrite")
-             .option("partitionOverwriteMode", "dynamic").partitionBy("load_date").parquet(self.log_path(name)))
-        crm_log = self._read_log("customers")
-        bucket_of = F.pmod(F.hash("cst_id"), F.lit(self.buckets))
-        keys = crm_log.filter(F.col("cst_id").isNotNull()).select("cst_id", "cst_key").distinct()
-        erp_cids = (demographics.select("cid").unionByName(locations.select("cid"))
-                    .filter(F.col("cid").isNotNull()).distinct())
-        touched = (customers.filter(F.col("cst_id").isNotNull()).select("cst_id")
-                   .unionByName(keys.join(erp_cids, keys["cst_key"] == erp_cids["cid"], "left_semi").select("cst_id"))
-                   .select(bucket_of.alias("bucket")).distinct())
-
-        scope = crm_log.withColumn("bucket", bucket_of).join(touched, "bucket", "left_semi").drop("bucket")
-        scope_keys = scope.select(F.col("cst_key").alias("cid")).filter(F.col("cid").isNotNull()).distinct()
-        demo = self._read_log("demographics").join(scope_keys, "cid", "left_semi")
-        loc = self._read_log("locations").join(scope_keys, "cid", "left_semi")
-        rebuilt = silver.customer_history(scope, demo, loc).withColumn(
-            "bucket", F.pmod(F.hash("customer_key"), F.lit(self.buckets)))
-        staging = f"{self.target}/_staging"
-        rebuilt.write.mode("overwrite").parquet(staging)
-        (self.spark.read.parquet(staging).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-         .partitionBy("bucket").parquet(self.history_path))
-
-    def history(self) -> DataFrame:
-        columns = silver.UNIFIED_CUSTOMER_COLUMNS + [H.START, H.END]
-        if not any(n.startswith("bucket=") for n in list_dir(self.spark, self.history_path)):
-            return self.spark.createDataFrame([], silver.customer_history(
-                self.spark.createDataFrame([], _clean_schema("customers")),
-                self.spark.createDataFrame([], _clean_schema("demographics")),
-                self.spark.createDataFrame([], _clean_schema("locations"))).schema)
-        return self.spark.read.parquet(self.history_path).select(*columns)
-
-
-def _clean_schema(name: str) -> str:
-    return {
-        "customers": ("cst_id int, cst_key string, cst_firstname string, cst_lastname string, "
-                      "cst_marital_status string, cst_gndr string, cst_create_date date, dwh_create_date timestamp"),
-        "demographics": "cid string, bdate date, gen string, dwh_create_date timestamp",
-        "locations": "cid string, cntry string, dwh_create_date timestamp",
-    }[name]

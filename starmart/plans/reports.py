@@ -71,6 +71,51 @@ def sales_by_product_line(fact: DataFrame, dim_products: DataFrame) -> DataFrame
                  F.sum("quantity").cast("bigint").alias("quantity"), F.count(F.lit(1)).alias("lines")))
 
 
+def gross_margin_by_category(priced: DataFrame, dim_products: DataFrame) -> DataFrame:
+    """Revenue, cost and margin per order month and category, from sales lines with the cost on their order date.
+
+    A line counts as costed when its amount, quantity and cost are known; the others are only counted.
+    """
+    amount, spent = F.col("sales_amount"), F.col("quantity") * F.col("cost").cast("double")
+    costed = amount.isNotNull() & spent.isNotNull()
+    totals = (with_product(priced, dim_products, "category").groupBy(month_of("order_date").alias("month"), "category")
+              .agg(sum_or_zero(F.when(costed, amount)).alias("revenue"), sum_or_zero(F.when(costed, spent)).alias("cost"),
+                   F.count_if(costed).alias("lines"), F.count_if(~costed).alias("uncosted_lines")))
+    margin = F.col("revenue") - F.col("cost")
+    return totals.select("month", "category", "revenue", "cost", margin.alias("margin"),
+                         F.when(F.col("revenue") != 0, 100 * margin / F.col("revenue")).alias("margin_pct"), "lines", "uncosted_lines")
+
+
+def sales_by_segment(fact: DataFrame, segments: DataFrame) -> DataFrame:
+    """Revenue, orders, lines and buyers per customer segment and order month; sales without a segment form a group."""
+    return (with_customer(fact, segments, "segment").groupBy("segment", month_of("order_date").alias("month"))
+            .agg(sum_or_null("sales_amount").alias("revenue"), F.countDistinct("order_number").alias("orders"),
+                 F.count(F.lit(1)).alias("lines"), F.countDistinct("customer_key").alias("customers")))
+
+
+CUBE = ("month", "country", "category", "product_line")
+
+
+def sales_cube(fact: DataFrame, dim_customers: DataFrame, dim_products: DataFrame) -> DataFrame:
+    """Sales totals for every subset of month, country, category and product line.
+
+    Sums start from one row per combination of the four. Orders and customers must be counted anew per subset, which starts
+    from one row per combination and id. The three parts are small and joined on their group.
+    """
+    f = (with_product(with_customer(fact, dim_customers, "country"), dim_products, "category", "product_line")
+         .withColumn("month", month_of("order_date")))
+    sums = f.groupBy(*CUBE).agg(F.sum("sales_amount").alias("revenue"), F.sum("quantity").alias("quantity"), F.count(F.lit(1)).alias("lines"))
+    subset = F.grouping_id().alias("subset")
+    totals = sums.cube(*CUBE).agg(subset, F.sum("revenue").alias("revenue"), F.sum("quantity").cast("bigint").alias("quantity"),
+                                  F.sum("lines").alias("lines"))
+    for name, column in (("orders", "order_number"), ("customers", "customer_key")):
+        counted = f.select(*CUBE, column).distinct().cube(*CUBE).agg(subset, F.countDistinct(column).alias(name))
+        other = counted.select(F.struct("subset", *CUBE).alias("__group"), name)
+        totals = totals.join(other, F.struct("subset", *CUBE).eqNullSafe(F.col("__group"))).drop("__group")
+    inside = [F.when(F.col("subset").bitwiseAND(F.lit(1 << (len(CUBE) - 1 - n))) == 0, F.lit(c)) for n, c in enumerate(CUBE)]
+    return totals.select(F.array_join(F.array(*inside), ",").alias("grouped_by"), *CUBE, "revenue", "quantity", "lines", "orders", "customers")
+
+
 def customer_lifetime_value(fact: DataFrame) -> DataFrame:
     per = (fact.filter(F.col("customer_key").isNotNull()).groupBy("customer_key")
            .agg(F.countDistinct("order_number").alias("orders"), F.count(F.lit(1)).alias("lines"),
@@ -369,7 +414,7 @@ def customer_change_log(customer_versions: DataFrame, tracked=silver.CUSTOMER_TR
 def product_cost_changes(products: DataFrame) -> DataFrame:
     content = ["prd_id", "cat_id", "prd_key", "prd_nm", "prd_cost", "prd_line", "prd_start_dt"]
     rows = products.filter(F.col("prd_start_dt").isNotNull()).select(*content).distinct()
-    w = Window.partitionBy("prd_key").orderBy(F.col("prd_start_dt"), F.col("prd_id").asc_nulls_first())
+    w = Window.partitionBy("prd_key").orderBy("prd_start_dt", "prd_id", "cat_id", "prd_nm", "prd_cost", "prd_line")
     withprev = rows.withColumn("prev_cost", F.lag("prd_cost").over(w)) \
         .withColumn("__has_prev", F.row_number().over(w) > 1)
     return (withprev.filter("__has_prev")

@@ -50,3 +50,8 @@ def refresh_table(df: DataFrame, path: str, layer: str, comment: str, properties
     df.write.mode("overwrite").parquet(path)
     meta = {"layer": layer, "comment": comment, "properties": properties or {}}
     write_text(df.sparkSession, f"{path}/_table.json", json.dumps(meta))
+
+
+def replace_partitions(df: DataFrame, path: str, *by: str) -> None:
+    """Write ``df`` partitioned ``by`` columns; partitions that it holds rows for are replaced, others stay."""
+    df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(*by).parquet(path)

@@ -7,7 +7,8 @@ from pyspark.sql import functions as F
 
 from starmart import jobs
 from starmart.functions.clock import utc_date
-from starmart.plans.refresh import TABLES, CustomerHistoryMerge, WarehouseRefresh, landed_between
+from starmart.plans.merges import CustomerHistoryMerge
+from starmart.plans.refresh import TABLES, WarehouseRefresh, landed_between
 from starmart.sources.feeds import FEEDS, read_table
 from starmart.warehouse import Warehouse
 
@@ -40,7 +41,7 @@ def test_incremental_merge_equals_batch_history_with_a_replayed_load(spark, smal
 
     loads = list(zip(cuts[:-1], cuts[1:]))
     for start, end in loads + [loads[1]]:
-        merge.run(window(w.customers, start, end), window(w.demographics, start, end),
+        merge.run(str(end), window(w.customers, start, end), window(w.demographics, start, end),
                   window(w.locations, start, end))
     assert _same(merge.history(), w.customer_history)
 
