@@ -6,7 +6,7 @@ use ``availableNow``: everything present is processed in one or more micro-batch
 stops; a later run with the same checkpoint continues where the previous one stopped, so a stop
 after any micro-batch loses and repeats nothing.
 
-* ``stream_clean_sales``  appends cleaned lines through the exactly-once file sink and observes the
+* ``stream_clean_sales``  appends cleaned lines through the exactly-once file sink and stores the
   quality-rule counts of every micro-batch.
 * ``stream_daily_revenue`` keeps revenue per order date in streaming state with no watermark, so a
   line arriving a year late still revises its date; each micro-batch rewrites the result table.
@@ -20,26 +20,20 @@ after any micro-batch loses and repeats nothing.
 
 from __future__ import annotations
 
+import json
+import threading
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.streaming import StreamingQueryListener
 
 from starmart.functions.clock import utc_date
 from starmart.operators import history as H
 from starmart.operators.quality import passes
 from starmart.plans import silver
-from starmart.session import list_dir
-from starmart.sources.feeds import routed
-
-RAW_SCHEMAS = {
-    "crm_cust_info": ["cst_id", "cst_key", "cst_firstname", "cst_lastname", "cst_marital_status", "cst_gndr",
-                      "cst_create_date"],
-    "crm_sales_details": ["sls_ord_num", "sls_prd_key", "sls_cust_id", "sls_order_dt", "sls_ship_dt", "sls_due_dt",
-                          "sls_sales", "sls_quantity", "sls_price"],
-    "erp_loc_a101": ["cid", "cntry"],
-    "erp_cust_az12": ["cid", "bdate", "gen"],
-    "erp_px_cat_g1v2": ["id", "cat", "subcat", "maintenance"],
-}
+from starmart.session import list_dir, read_text, write_text
+from starmart.sources.feeds import routed, stored_schema
 
 CLEANERS = {
     "crm_cust_info": ("clean_customers", silver.clean_customers),
@@ -50,34 +44,63 @@ CLEANERS = {
 }
 
 
-def raw_schema(table: str) -> str:
-    return ", ".join(f"{c} string" for c in RAW_SCHEMAS[table]) + ", source_file string, loaded_at timestamp"
-
-
 def read_feed_stream(spark: SparkSession, folder: str, table: str, files_per_batch: int = 1) -> DataFrame:
     """A feed folder as a stream of landed rows, routed by file name; whole files per micro-batch."""
-    stream = (spark.readStream.schema(raw_schema(table)).option("maxFilesPerTrigger", files_per_batch)
+    stream = (spark.readStream.schema(stored_schema(table)).option("maxFilesPerTrigger", files_per_batch)
               .parquet(folder))
     return routed(stream, table)
 
 
-def _run(query: StreamingQuery) -> list:
-    """Wait for an ``availableNow`` run to finish; returns its micro-batch progress reports."""
-    query.awaitTermination()
-    return list(query.recentProgress)
+class _BatchCounts(StreamingQueryListener):
+    """Stores what one observation counted in every micro-batch, as a small file per batch."""
+
+    def __init__(self, spark: SparkSession, observation: str, folder: str):
+        self._spark, self._observation, self._folder = spark, observation, folder
+        self.counts: list[dict] = []
+        self.ended = {}
+
+    def onQueryStarted(self, event) -> None:
+        self.ended.setdefault(str(event.runId), threading.Event())
+
+    def onQueryProgress(self, event) -> None:
+        found = event.progress.observedMetrics.get(self._observation)
+        if found is not None:
+            counts = found.asDict()
+            write_text(self._spark, f"{self._folder}/{event.progress.batchId:09d}.json", json.dumps(counts))
+            self.counts.append(counts)
 
+    def onQueryIdle(self, event) -> None:
+        pass
 
-def stream_clean_sales(spark: SparkSession, folder: str, table: str, checkpoint: str,
-                       files_per_batch: int = 1) -> list:
-    """Append cleaned sales lines to ``table`` exactly once; returns the per-batch observed rule counts."""
+    def onQueryTerminated(self, event) -> None:
+        self.ended.setdefault(str(event.runId), threading.Event()).set()
+
+
+def stream_clean_sales(spark: SparkSession, folder: str, table: str, checkpoint: str, rule_counts: str,
+                       files_per_batch: int = 1) -> list[dict]:
+    """Append cleaned sales lines to ``table`` exactly once; returns the rule counts of this run's micro-batches.
+
+    The counts of every micro-batch, however many there are, are kept in the folder ``rule_counts``.
+    """
     cleaned = silver.clean_sales(read_feed_stream(spark, folder, "crm_sales_details", files_per_batch))
-    rules = silver.rules_for("clean_sales")
-    observed = cleaned.observe("clean_sales_rules", F.count(F.lit(1)).alias("rows"),
-                               *[F.count_if(passes(p)).alias(r) for r, p in rules.items()])
-    query = (observed.writeStream.format("parquet").option("path", table).option("checkpointLocation", checkpoint)
-             .outputMode("append").trigger(availableNow=True).start())
-    progress = _run(query)
-    return [p.observedMetrics.get("clean_sales_rules") for p in progress if p.observedMetrics]
+    rules, name = silver.rules_for("clean_sales"), f"clean_sales_rules_{uuid.uuid4().hex}"
+    observed = cleaned.observe(name, F.count(F.lit(1)).alias("rows"), *[F.count_if(passes(p)).alias(r) for r, p in rules.items()])
+    listener = _BatchCounts(spark, name, rule_counts)
+    spark.streams.addListener(listener)
+    try:
+        query = (observed.writeStream.format("parquet").option("path", table).option("checkpointLocation", checkpoint)
+                 .outputMode("append").trigger(availableNow=True).start())
+        query.awaitTermination()
+        # reports arrive in order but behind the query; its end is the last of them
+        listener.ended.setdefault(str(query.runId), threading.Event()).wait(timeout=60)
+    finally:
+        spark.streams.removeListener(listener)
+    return listener.counts
+
+
+def read_rule_counts(spark: SparkSession, folder: str) -> list[dict]:
+    """The stored rule counts of all micro-batches so far, in order."""
+    return [json.loads(read_text(spark, f"{folder}/{name}")) for name in list_dir(spark, folder) if name.endswith(".json")]
 
 
 def stream_daily_revenue(spark: SparkSession, folder: str, table: str, checkpoint: str,
@@ -94,7 +117,7 @@ def stream_daily_revenue(spark: SparkSession, folder: str, table: str, checkpoin
 
     query = (daily.writeStream.outputMode("complete").foreachBatch(publish)
              .option("checkpointLocation", checkpoint).trigger(availableNow=True).start())
-    _run(query)
+    query.awaitTermination()
 
 
 def stream_quality_counts(spark: SparkSession, folders: dict, table: str, checkpoint: str,
@@ -123,7 +146,7 @@ def stream_quality_counts(spark: SparkSession, folders: dict, table: str, checkp
         queries.append(report.writeStream.outputMode("complete").foreachBatch(publish)
                        .option("checkpointLocation", f"{checkpoint}/{name}").trigger(availableNow=True).start())
     for query in queries:
-        _run(query)
+        query.awaitTermination()
 
 
 def read_quality_counts(spark: SparkSession, table: str) -> DataFrame:
@@ -161,7 +184,7 @@ def stream_latest_customers(spark: SparkSession, folder: str, table: str, checkp
 
     query = (customers.writeStream.foreachBatch(upsert).option("checkpointLocation", checkpoint)
              .trigger(availableNow=True).start())
-    _run(query)
+    query.awaitTermination()
 
 
 def read_latest_customers(spark: SparkSession, table: str) -> DataFrame:
@@ -187,7 +210,7 @@ def stream_late_line_alerts(spark: SparkSession, folder: str, table: str, checkp
 
     query = (sales.writeStream.foreachBatch(alert).option("checkpointLocation", checkpoint)
              .trigger(availableNow=True).start())
-    _run(query)
+    query.awaitTermination()
 
 
 def read_alerts(spark: SparkSession, table: str) -> DataFrame:

@@ -23,18 +23,22 @@ def _stage_in_two_parts(spark, small, table, folder):
 
 
 def test_streams_resume_without_loss_or_repeats(spark, small):
+    spark.conf.set("spark.sql.streaming.numRecentProgressUpdates", 2)   # fewer than there are micro-batches
     root = tempfile.mkdtemp(prefix="stream-", dir="/tmp")
     w = Warehouse(spark, small)
 
     sales_in = f"{root}/sales"
     rest = _stage_in_two_parts(spark, small, "crm_sales_details", sales_in)
-    S.stream_clean_sales(spark, sales_in, f"{root}/clean", f"{root}/ck_clean")
+    S.stream_clean_sales(spark, sales_in, f"{root}/clean", f"{root}/ck_clean", f"{root}/rules")
     S.stream_daily_revenue(spark, sales_in, f"{root}/daily", f"{root}/ck_daily")
     rest.repartition(4, "source_file").write.mode("append").parquet(sales_in)
     for _ in range(2):  # resume, then a run with nothing new
-        counts = S.stream_clean_sales(spark, sales_in, f"{root}/clean", f"{root}/ck_clean")
+        counts = S.stream_clean_sales(spark, sales_in, f"{root}/clean", f"{root}/ck_clean", f"{root}/rules")
         S.stream_daily_revenue(spark, sales_in, f"{root}/daily", f"{root}/ck_daily")
     assert counts == []  # the last run had no micro-batch
+    kept = S.read_rule_counts(spark, f"{root}/rules")
+    assert len(kept) == 8 and sum(c["rows"] for c in kept) == w.sales.count()
+    assert sum(c["positive_quantity"] for c in kept) == w.sales.filter("sls_quantity > 0").count()
     assert _same(spark.read.parquet(f"{root}/clean"), w.sales)
     expected = (w.sales.filter(F.col("sls_order_dt").isNotNull())
                 .groupBy(F.col("sls_order_dt").alias("order_date"))
