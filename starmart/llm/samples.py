@@ -2,30 +2,24 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-MAX_CHARS = 20_000
 
-
-def labelled_sample(docs: DataFrame, labels: DataFrame, per_label: int, id_col: str = "doc_id",
-                    text_col: str = "text", label_col: str = "label") -> list[tuple[str, object]]:
+def labelled_sample(docs: DataFrame, labels: DataFrame, per_label: int, id_col: str = "doc_id", text_col: str = "text",
+                    label_col: str = "label", max_labels: int = 1000, max_chars: int = 20_000) -> list[tuple[str, object]]:
     """At most ``per_label`` (text, label) pairs of each label, chosen by a hash of the document id.
 
-    ``labels`` holds id and label and is narrowed down first, so only the chosen texts reach the driver;
-    rows with a null id, label or text and texts over ``MAX_CHARS`` characters are not used.
+    ``labels`` holds id and label and is narrowed down first, so only the chosen texts reach the driver, the first
+    ``max_chars`` characters of each. Of more than ``max_labels`` labels the first in order are used. Rows with a null id, label or text and
+    empty texts are not used.
     """
     ids = (labels.select(F.col(id_col).alias("__id"), F.col(label_col).alias("__label"))
            .dropna().dropDuplicates(["__id"]))
-    order = F.xxhash64("__id")
-    chosen = None
-    for row in ids.select("__label").distinct().orderBy("__label").limit(1000).collect():
-        part = ids.filter(F.col("__label") == F.lit(row[0])).orderBy(order, "__id").limit(per_label)
-        chosen = part if chosen is None else chosen.unionByName(part)
-    if chosen is None:
-        return []
-    # The chosen ids number at most per_label for each label, so this side is small by construction.
-    found = (docs.select(F.col(id_col).alias("__id"), F.col(text_col).alias("__text"))
-             .filter((F.length("__text") > 0) & (F.length("__text") <= MAX_CHARS))
+    known = [row[0] for row in ids.select("__label").distinct().orderBy("__label").limit(max_labels).collect()]
+    by_hash = Window.partitionBy("__label").orderBy(F.xxhash64("__id"), "__id")
+    chosen = ids.filter(F.col("__label").isin(known)).withColumn("__rank", F.row_number().over(by_hash)).filter(F.col("__rank") <= per_label)
+    # The chosen ids number at most per_label for each of max_labels labels, so this side is small by construction.
+    found = (docs.select(F.col(id_col).alias("__id"), F.substring(text_col, 1, max_chars).alias("__text")).filter(F.length("__text") > 0)
              .join(F.broadcast(chosen), "__id").select("__id", "__text", "__label").collect())
     return [(r["__text"], r["__label"]) for r in sorted(found, key=lambda r: (r["__id"], r["__text"]))]

@@ -16,7 +16,9 @@ import zlib
 from collections import Counter
 from dataclasses import dataclass
 
+import numpy as np
 import pyarrow as pa
+import xxhash
 import zstandard
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -31,6 +33,7 @@ HEADS = range(5, 12)     # bytes of a word's beginning that are counted, the spa
 WINDOW = 64             # longer words are cut into overlapping windows of so many bytes
 TOP = 2                 # suspicious windows that make up a document's distance
 WORDS_REMEMBERED = 400_000
+SCRAMBLES = [np.uint64(0x9E3779B97F4A7C15 * n % 2 ** 64) for n in range(1, 17, 2)]    # odd factors that reorder hashes
 # The compressor starts no match in the last eight bytes of its input. Every window ends with this text, which
 # both dictionaries hold, so that the end of the window itself can still match.
 TAIL = b"0123456789 abcdefgh"
@@ -98,9 +101,25 @@ def _content(counts: Counter, size: int) -> bytes:
     return b"".join(out)
 
 
+def _without_near_copies(texts: list[str]) -> list[str]:
+    """Texts in order, without those that share most of their 5-word runs with earlier ones.
+
+    The smallest run hash under each of eight scramblings stands for the whole text.
+    """
+    kept, seen = [], set()
+    for text in sorted(texts):
+        words = text.split()
+        runs = np.array([xxhash.xxh64_intdigest(" ".join(words[n:n + 5])) for n in range(max(1, len(words) - 4))], np.uint64)
+        least = {(n, int((runs * scramble).min())) for n, scramble in enumerate(SCRAMBLES)}
+        if len(least & seen) <= 4:
+            kept.append(text)
+        seen |= least
+    return kept
+
+
 def _dictionaries(sample: list[tuple[str, int]]) -> ToxicityModel:
-    # Near copies would make any of their words look common; they mostly share their beginning.
-    texts = {label: sorted({text[:40]: text for text, y in sample if y == label}.values()) for label in (0, 1)}
+    # Near copies would make any of their words look common.
+    texts = {label: _without_near_copies([text for text, y in sample if y == label]) for label in (0, 1)}
     documents_with, words = {0: Counter(), 1: Counter()}, {0: Counter(), 1: Counter()}
     for label, group in texts.items():
         for text in group:

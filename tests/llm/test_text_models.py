@@ -6,7 +6,7 @@ import zlib
 
 import pytest
 
-from starmart.llm import bpe, language, packing, token_counts, toxicity
+from starmart.llm import bpe, language, packing, samples, token_counts, toxicity
 from starmart.llm.vocabulary import read_json, read_ranks
 
 SCHEMA = "doc_id int, text string, ids string, n_tokens string"
@@ -106,6 +106,23 @@ def test_held_out_toxicity(corpus):
     assert not model.score(meter.distance(None)) >= 0.7
 
 
+def test_near_copies_are_told_by_whole_texts():
+    rng = random.Random(2)
+    header = "all of these texts begin with the same line of words and go on"
+    texts = [header + " " + " ".join(f"w{rng.randrange(500)}" for _ in range(80)) for _ in range(30)]
+    copies = [text + " more" for text in texts[:10]]
+    assert len(toxicity._without_near_copies(texts + copies)) == 30
+
+
+def test_samples_are_bounded_and_take_long_texts(spark):
+    docs = spark.createDataFrame([(n, "x" * (n * 10), "ab"[n % 2]) for n in range(1, 41)] + [(99, None, "a")], "doc_id int, text string, label string")
+    found = samples.labelled_sample(docs.dropna(), docs.dropna(), 5, max_chars=200)
+    assert [label for _, label in found].count("a") == [label for _, label in found].count("b") == 5
+    assert max(len(text) for text, _ in samples.labelled_sample(docs, docs, 100, max_chars=200)) == 200
+    assert {label for _, label in samples.labelled_sample(docs, docs, 100, max_labels=1)} == {"a"}
+    assert samples.labelled_sample(docs.limit(0), docs.limit(0), 5) == []
+
+
 def test_held_out_language(corpus):
     docs, _ = corpus
     known = [(r.text, r.lang, zlib.crc32(str(r.doc_id).encode()) % 5 == 0) for r in docs if r.text and r.lang]
