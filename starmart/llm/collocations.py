@@ -179,7 +179,9 @@ def find_collocations(docs: DataFrame, least: int = 100, longest: int = 5, top:
         return F.struct(F.call_function("div", together, apart).alias("score"), k.alias("k"), left.alias("l"), right.alias("r"))
 
     scored = both.withColumn("cut", F.array_min(F.transform(F.sequence(F.lit(1), F.col("size") - 1), cut)))
-    best_first = Window.partitionBy("lang").orderBy(F.desc("cut.score"), F.desc("n"), "phrase")
-    return (scored.withColumn("rank", F.row_number().over(best_first)).filter(F.col("rank") <= top)
+    for group in (["lang", "share"], ["lang"]):     # the best of each share first, so that few phrases meet in one task
+        best_first = Window.partitionBy(*group).orderBy(F.desc("cut.score"), F.desc("n"), "phrase")
+        scored = scored.withColumn("rank", F.row_number().over(best_first)).filter(F.col("rank") <= top)
+    return (scored
             .select("lang", F.col("rank").cast("long").alias("rank"), "phrase", F.col("n").alias("a"), "cut.l", "cut.r",
                     F.col("total").alias("n"), "cut.score"))

@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+SHARES = 256            # tasks that may share the documents of one label
+
 
 def labelled_sample(docs: DataFrame, labels: DataFrame, per_label: int, id_col: str = "doc_id", text_col: str = "text",
                     label_col: str = "label", max_labels: int = 1000, max_chars: int = 20_000) -> list[tuple[str, object]]:
@@ -17,8 +19,11 @@ def labelled_sample(docs: DataFrame, labels: DataFrame, per_label: int, id_col:
     ids = (labels.select(F.col(id_col).alias("__id"), F.col(label_col).alias("__label"))
            .dropna().dropDuplicates(["__id"]))
     known = [row[0] for row in ids.select("__label").distinct().orderBy("__label").limit(max_labels).collect()]
-    by_hash = Window.partitionBy("__label").orderBy(F.xxhash64("__id"), "__id")
-    chosen = ids.filter(F.col("__label").isin(known)).withColumn("__rank", F.row_number().over(by_hash)).filter(F.col("__rank") <= per_label)
+    # a label is narrowed down in many tasks before what is left of it meets in one
+    chosen = ids.filter(F.col("__label").isin(known)).withColumn("__share", F.pmod(F.xxhash64(F.lit(1), "__id"), F.lit(SHARES)))
+    for group in (["__label", "__share"], ["__label"]):
+        by_hash = Window.partitionBy(*group).orderBy(F.xxhash64("__id"), "__id")
+        chosen = chosen.withColumn("__rank", F.row_number().over(by_hash)).filter(F.col("__rank") <= per_label)
     # The chosen ids number at most per_label for each of max_labels labels, so this side is small by construction.
     found = (docs.select(F.col(id_col).alias("__id"), F.substring(text_col, 1, max_chars).alias("__text")).filter(F.length("__text") > 0)
              .join(F.broadcast(chosen), "__id").select("__id", "__text", "__label").collect())
