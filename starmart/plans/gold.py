@@ -38,12 +38,17 @@ def fact_sales(sales: DataFrame, customer_versions: DataFrame, product_versions:
     A sale repeats once per matching customer version times matching product version, and an
     unmatched sale keeps one row with a NULL key. Use ``fact_sales_current`` for totals.
     """
-    cust = customer_versions.select(F.col("customer_key"))
-    prod = product_versions.select(F.col("product_number").alias("__pn"), F.col("product_key"))
+    versions = customer_versions.groupBy("customer_key").agg(F.count(F.lit(1)).cast("int").alias("__versions"))
+    products = (product_versions.groupBy(F.col("product_number").alias("__pn"))
+                .agg(F.collect_list(F.struct("product_key")).alias("__products")))
+    # Both lookups add one row per key, so that sales are shuffled once each and repeat only at the end.
     joined = (sales.alias("s")
-              .join(cust, F.col("s.sls_cust_id") == F.col("customer_key"), "left")
-              .join(prod, F.col("s.sls_prd_key") == F.col("__pn"), "left"))
-    return joined.select(*_fact_projection())
+              .join(versions, F.col("s.sls_cust_id") == F.col("customer_key"), "left")
+              .join(products, F.col("s.sls_prd_key") == F.col("__pn"), "left"))
+    repeated = joined.select("s.*", "customer_key", F.explode_outer("__products").alias("__product"), "__versions").select(
+        "*", F.col("__product.product_key").alias("product_key"),
+        F.explode(F.array_repeat(F.lit(0), F.coalesce("__versions", F.lit(1)))))
+    return repeated.alias("s").select(*_fact_projection())
 
 
 def current_product_by_number(product_versions: DataFrame) -> DataFrame:
