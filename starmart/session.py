@@ -111,7 +111,7 @@ def read_text(spark: SparkSession, path: str) -> str:
 
 
 __all__ = ["build_session", "ensure_checkpoint_dir", "scratch_path", "exists", "list_dir",
-           "write_text", "read_text", "cut_lineage", "stored"]
+           "write_text", "read_text", "cut_lineage", "stored", "WorkTables"]
 
 
 def cut_lineage(df: DataFrame) -> DataFrame:
@@ -127,9 +127,42 @@ def cut_lineage(df: DataFrame) -> DataFrame:
 def stored(df: DataFrame, name: str) -> DataFrame:
     """Write ``df`` once under the shared checkpoint folder and continue from the written copy.
 
-    Unlike a checkpoint it computes the rows a single time and gives the planner their true size, which
-    matters in loops: estimates of joins would otherwise multiply from round to round.
+    Unlike a checkpoint it gives the planner the true size of the rows, which matters in loops: estimates
+    of joins would otherwise multiply from round to round.
     """
     path = scratch_path(df.sparkSession, name)
     df.write.parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
+class WorkTables:
+    """Tables stored on the way to a result. Leaving the ``with`` block removes all but those kept.
+
+    Only a table that no later plan reads may be left unkept, since a removed one can't be computed again.
+    """
+
+    def __init__(self, spark: SparkSession):
+        self._spark = spark
+        self._paths: dict[int, tuple[str, DataFrame]] = {}
+
+    def store(self, df: DataFrame, name: str) -> DataFrame:
+        """Write ``df`` as ``stored`` does and continue from the written copy."""
+        path = scratch_path(self._spark, name)
+        df.write.parquet(path)
+        written = self._spark.read.schema(df.schema).parquet(path)
+        self._paths[id(written)] = path, written
+        return written
+
+    def keep(self, table: DataFrame) -> DataFrame:
+        """Leave a stored table in place for the plans that read it."""
+        self._paths.pop(id(table))
+        return table
+
+    def __enter__(self) -> WorkTables:
+        return self
+
+    def __exit__(self, *_) -> None:
+        for path, _table in self._paths.values():
+            hpath = self._spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+            hpath.getFileSystem(self._spark.sparkContext._jsc.hadoopConfiguration()).delete(hpath, True)
+        self._paths.clear()

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from starmart.operators.graph import connected_components
 from starmart.operators.similarity import char_ngrams, similar_pairs
+from starmart.session import ensure_checkpoint_dir, list_dir
 
 
 def _union_find(edges):
@@ -37,6 +38,16 @@ def test_components_on_long_chain_and_star(spark):
     assert got == _union_find(edges)
 
 
+def test_components_leave_only_the_table_that_their_result_reads(spark):
+    folder = f"{ensure_checkpoint_dir(spark)}/starmart"
+    before = set(list_dir(spark, folder))
+    found = connected_components(spark.createDataFrame([(n, n + 1) for n in range(30)], "src int, dst int"))
+    left = set(list_dir(spark, folder)) - before
+    assert len(left) == 1 and {r.component for r in found.collect()} == {0}
+    connected_components(spark.createDataFrame([], "src int, dst int"))
+    assert len(set(list_dir(spark, folder)) - before) == 2
+
+
 def test_similar_pairs_match_brute_force(spark):
     # made-up names for the test: near-identical spellings share a block (birth year here)
     names = ["anna maria lopez", "anna maria lopes", "anna marie lopez", "bob stone", "bob stones",
