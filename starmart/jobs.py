@@ -15,6 +15,7 @@ from starmart.functions.clock import utc_date, utc_instant
 from starmart.operators import graph, quality_io, similarity, sketches
 from starmart.plans import customers as customer_plans
 from starmart.plans import gold, models, reports, silver
+from starmart.plans.fact_merge import SalesFactMerge
 from starmart.plans.merges import CustomerHistoryMerge, ProductHistoryMerge, SalesLineMerge
 from starmart.plans.refresh import WarehouseRefresh, landed_between
 from starmart.session import scratch_path
@@ -639,6 +640,21 @@ def merge_sales_lines(spark: SparkSession, base_path: str, months: int = 3) -> D
     return merge.lines()
 
 
+def merge_fact_sales(spark: SparkSession, base_path: str, months: int = 3) -> DataFrame:
+    """The sales fact merged load by load, with the last load replayed: lines get their keys once customer and product arrive.
+
+    The backlog is merged in order in spans of ``months`` months; each row keeps its load day, so the fact is the same as after
+    daily merges.
+    """
+    merge = SalesFactMerge(spark, scratch_path(spark, "fact-merge"))
+    feeds = [(read_feed(spark, base_path, table), clean) for table, clean in (
+        ("crm_sales_details", silver.clean_sales), ("crm_cust_info", silver.clean_customers), ("crm_prd_info", silver.clean_products))]
+    spans = load_spans(load_days(spark, base_path, ["crm_sales_details", "crm_cust_info", "crm_prd_info"]), months)
+    for span in spans + spans[-1:]:
+        merge.run(*span, *[clean(landed_between(raw, *span)) for raw, clean in feeds])
+    return merge.fact()
+
+
 def withdraw_delivery(spark: SparkSession, base_path: str, load_day: dt.date = dt.date(2025, 3, 9)) -> DataFrame:
     """Rows removed from and added to each published table when everything landed on ``load_day`` is taken back."""
     refresh = WarehouseRefresh(spark, base_path, scratch_path(spark, "warehouse"))

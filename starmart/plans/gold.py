@@ -21,7 +21,7 @@ DIM_PRODUCT_COLUMNS = ["product_key", "product_number", "product_name", "categor
                        "maintenance", "cost", "product_line", "start_date"]
 
 
-def _fact_projection(s: str = "s") -> list:
+def fact_projection(s: str = "s") -> list:
     return [F.col(f"{s}.sls_ord_num").alias("order_number"),
             F.col("product_key"), F.col("customer_key"),
             F.col(f"{s}.sls_order_dt").alias("order_date"),
@@ -48,7 +48,7 @@ def fact_sales(sales: DataFrame, customer_versions: DataFrame, product_versions:
     repeated = joined.select("s.*", "customer_key", F.explode_outer("__products").alias("__product"), "__versions").select(
         "*", F.col("__product.product_key").alias("product_key"),
         F.explode(F.array_repeat(F.lit(0), F.coalesce("__versions", F.lit(1)))))
-    return repeated.alias("s").select(*_fact_projection())
+    return repeated.alias("s").select(*fact_projection())
 
 
 def current_product_by_number(product_versions: DataFrame) -> DataFrame:
@@ -75,7 +75,7 @@ def resolve_current(sales: DataFrame, customers: DataFrame, product_versions: Da
 
 def fact_sales_current(sales: DataFrame, customers: DataFrame, product_versions: DataFrame) -> DataFrame:
     """One row per sales line; keys come from current dimension rows only."""
-    return resolve_current(sales, customers, product_versions).select(*_fact_projection())
+    return resolve_current(sales, customers, product_versions).select(*fact_projection())
 
 
 def dim_customers(current_customers: DataFrame) -> DataFrame:

@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from starmart.session import write_text
+from starmart.session import exists, read_text, write_text
 
 CORRUPT = "_corrupt_record"
 
@@ -55,3 +55,28 @@ def refresh_table(df: DataFrame, path: str, layer: str, comment: str, properties
 def replace_partitions(df: DataFrame, path: str, *by: str) -> None:
     """Write ``df`` partitioned ``by`` columns; partitions that it holds rows for are replaced, others stay."""
     df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(*by).parquet(path)
+
+
+def read_partitions(spark: SparkSession, path: str, schema: str) -> DataFrame:
+    """A partitioned table with a fixed schema; empty before its first write."""
+    return spark.read.schema(schema).parquet(path) if exists(spark, path) else spark.createDataFrame([], schema)
+
+
+def swap_partitions(df: DataFrame, path: str, *by: str) -> None:
+    """Replace partitions of a table by rows computed from that same table.
+
+    The rows are first written beside the table. Should the replacement be cut short, ``finish_swap`` repeats it from there, so
+    no row is lost that only the table held.
+    """
+    df.write.mode("overwrite").parquet(f"{path}_staged")
+    write_text(df.sparkSession, f"{path}_swap.txt", "staged")
+    finish_swap(df.sparkSession, path, *by)
+
+
+def finish_swap(spark: SparkSession, path: str, *by: str) -> None:
+    """Carry out a replacement that was staged and not completed; does nothing without one."""
+    if exists(spark, f"{path}_swap.txt") and read_text(spark, f"{path}_swap.txt") == "staged":
+        staged = spark.read.parquet(f"{path}_staged")
+        # splits partitions much larger than others, which one frequent key can cause
+        replace_partitions(staged.hint("rebalance", *by), path, *by)
+        write_text(spark, f"{path}_swap.txt", "done")
