@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from starmart.functions.clock import utc_date, utc_instant
 from starmart.operators import graph, quality_io, similarity, sketches
 from starmart.plans import customers as customer_plans
-from starmart.plans import gold, models, reports, silver
+from starmart.plans import gold, models, reports, retention, silver
 from starmart.plans.fact_merge import SalesFactMerge
 from starmart.plans.merges import CustomerHistoryMerge, ProductHistoryMerge, SalesLineMerge
 from starmart.plans.refresh import WarehouseRefresh, landed_between
@@ -529,11 +529,7 @@ def sample_sales_by_month(spark: SparkSession, base_path: str) -> DataFrame:
 
 def customer_identity_clusters(spark: SparkSession, base_path: str) -> DataFrame:
     """Customer ids and customer numbers linked through shared CRM rows, grouped into clusters."""
-    customers = Warehouse(spark, base_path).customers
-    edges = (customers.filter(F.col("cst_id").isNotNull() & F.col("cst_key").isNotNull() & (F.col("cst_key") != ""))
-             .select(F.concat(F.lit("id:"), F.col("cst_id").cast("string")).alias("src"),
-                     F.concat(F.lit("key:"), F.col("cst_key")).alias("dst")))
-    components = graph.connected_components(edges)
+    components = graph.connected_components(customer_plans.identity_links(Warehouse(spark, base_path).customers))
     sizes = components.groupBy("component").agg(F.count(F.lit(1)).alias("size"))
     return components.join(sizes, "component").select("node", F.col("component").alias("cluster"), "size")
 
@@ -662,6 +658,16 @@ def withdraw_delivery(spark: SparkSession, base_path: str, load_day: dt.date = d
     return refresh.withdraw(load_day)
 
 
+def purge_inactive_customers(spark: SparkSession, base_path: str, cutoff: dt.datetime = dt.datetime(2025, 7, 1)) -> DataFrame:
+    """People not heard of since ``cutoff`` (UTC), whose personal data is left out of a new set of landed and published tables."""
+    landed = scratch_path(spark, "purged-landed")
+    purged = retention.purge_inactive(spark, base_path, landed, cutoff)
+    days = load_days(spark, landed, [f.table for f in FEEDS])
+    if days:
+        WarehouseRefresh(spark, landed, scratch_path(spark, "purged-warehouse")).run(days[-1])
+    return purged
+
+
 def product_dim_as_of(spark: SparkSession, base_path: str) -> DataFrame:
     """The product dimension as it stood at 2025-01-01 00:00 UTC, from the type 2 history."""
     return reports.product_dim_as_of(Warehouse(spark, base_path).product_history)

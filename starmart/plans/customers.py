@@ -64,6 +64,21 @@ def change_feed(customers: DataFrame, demographics: DataFrame, locations: DataFr
             .select("refresh_day", F.when(F.col("__before").isNull(), "insert").otherwise("update").alias("operation"), *DIM_CUSTOMER_COLUMNS))
 
 
+def id_node(customer_id: Column) -> Column:
+    """A customer id as a member of an identity cluster."""
+    return F.concat(F.lit("id:"), customer_id.cast("string"))
+
+
+def number_node(number: Column) -> Column:
+    """A customer number as a member of an identity cluster; an empty one names nobody."""
+    return F.when(number != "", F.concat(F.lit("key:"), number))
+
+
+def identity_links(customers: DataFrame) -> DataFrame:
+    """``src, dst``: the customer id and number that each cleaned CRM row links, if it has both."""
+    return customers.select(id_node(F.col("cst_id")).alias("src"), number_node(F.col("cst_key")).alias("dst")).dropna()
+
+
 def _known(value: str) -> Column:
     text = F.col(value).cast("string")
     return text.isNotNull() & ~text.isin("", UNKNOWN)
