@@ -38,7 +38,7 @@ from starmart.operators.quality import observe_rules
 from starmart.plans import gold, silver
 from starmart.session import exists, list_dir, read_text, stored, write_text
 from starmart.sources.feeds import FEEDS, read_feed, read_table
-from starmart.sources.files import refresh_table, replace_partitions
+from starmart.sources.files import finish_swap, refresh_table, replace_partitions, swap_partitions
 
 # Tables the refresh publishes: name -> (layer, comment). Order is dependency order.
 TABLES = {
@@ -150,6 +150,7 @@ class WarehouseRefresh:
     # ------------------------------------------------------------------ one run
     def run(self, through_day: dt.date) -> dict:
         """Refresh every table with the rows landed up to ``through_day``; returns the run's quality counts."""
+        finish_swap(self.spark, self.path("latest_customers"), "bucket")
         runs = self._runs()
         run_id = runs[-1] + 1 if runs else 0
         progress, last = self._progress(), self.last_day()
@@ -195,6 +196,7 @@ class WarehouseRefresh:
         The tables end up as if that day's files had never come, and later runs leave the day out too. Withdrawing a day
         again, or one without rows, changes nothing. A withdrawal that failed half-way is simply run again.
         """
+        finish_swap(self.spark, self.path("latest_customers"), "bucket")
         before = {name: stored(self.table(name), f"before_{name}") for name in PUBLISHED}
         for feed in FEEDS:
             rows = landed_between(read_table(self.spark, self.source, feed.table), day, day)
@@ -223,10 +225,7 @@ class WarehouseRefresh:
             merged = stored.unionByName(best)
         merged = H.latest_per_key(merged, "cst_id", ["cst_create_date", "dwh_create_date"],
                                   silver.CUSTOMER_COLUMNS).withColumn("bucket", bucket_of)
-        staging = f"{self.target}/_refresh/staging/latest_customers"
-        merged.write.mode("overwrite").parquet(staging)
-        (self.spark.read.parquet(staging).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-         .partitionBy("bucket").parquet(self.path("latest_customers")))
+        swap_partitions(merged, self.path("latest_customers"), "bucket")
 
     def _write_all(self, tables: dict) -> None:
         """Write independent tables; their jobs are submitted together so small stages overlap."""

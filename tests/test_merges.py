@@ -4,6 +4,7 @@ import datetime as dt
 import tempfile
 from collections import Counter
 
+import pytest
 from pyspark.sql import functions as F
 
 from starmart import jobs
@@ -11,6 +12,7 @@ from starmart.functions.clock import utc_date
 from starmart.plans import silver
 from starmart.plans.merges import ProductHistoryMerge, SalesLineMerge
 from starmart.plans.refresh import PUBLISHED, WarehouseRefresh
+from starmart.sources import files
 from starmart.sources.feeds import FEEDS, read_table
 from starmart.warehouse import Warehouse
 
@@ -44,6 +46,25 @@ def test_product_history_follows_late_categories_and_replayed_days(spark):
     assert merge.rejected() == 1
 
 
+def test_a_cut_short_load_keeps_the_versions_of_other_products(spark, monkeypatch):
+    product = "prd_id int, cat_id string, prd_key string, prd_nm string, prd_cost int, prd_line string, prd_start_dt date, prd_end_dt date, dwh_create_date timestamp"
+    category = spark.createDataFrame([], "id string, cat string, subcat string, maintenance string, dwh_create_date timestamp")
+    loads = [spark.createDataFrame([(n, "A", f"P{n}", "n", 5, "Road", None, None, dt.datetime(2024, 1, n, 6))], product) for n in (1, 2)]
+    merge = ProductHistoryMerge(spark, folder("product-merge-"), buckets=1)
+    merge.run("1", loads[0], category)
+    replace = files.replace_partitions
+
+    def cut_short(df, path, *by):
+        replace(df.filter("product_key = 2"), path, *by)
+        raise RuntimeError("lost")
+
+    with monkeypatch.context() as patched, pytest.raises(RuntimeError, match="lost"):
+        patched.setattr(files, "replace_partitions", cut_short)
+        merge.run("2", loads[1], category)
+    merge.run("2", loads[1], category)
+    assert sorted(r.product_key for r in merge.history().collect()) == [1, 2]
+
+
 def test_daily_merges_equal_the_tables_built_at_once(spark, data_dir):
     for name in ("sf0.001", "odd"):
         base = f"{data_dir}/{name}"
