@@ -3,6 +3,10 @@
 import pytest
 
 from starmart import jobs
+from starmart.operators.similarity import similar_pairs
+from starmart.plans import reports
+from starmart.session import stored_bytes
+from starmart.sources.feeds import dealt_by, read_table
 
 JVM_ONLY = ["clean_customers", "clean_products", "clean_sales", "clean_locations", "clean_demographics",
             "clean_categories", "latest_customers", "customer_history", "product_history", "fact_sales",
@@ -27,3 +31,11 @@ def test_routing_filter_reaches_the_scan(spark, small):
 def test_narrow_report_reads_only_its_columns(spark, small):
     plan = _plan(jobs.daily_load_volume(spark, small))
     assert "ReadSchema: struct<source_file:string,loaded_at:timestamp>" in plan
+
+
+def test_lines_are_dealt_over_more_tasks_as_their_table_grows(spark, small):
+    rows = read_table(spark, small, "crm_sales_details")
+    assert dealt_by(rows, "sls_cust_id", small, "crm_sales_details") is rows
+    size = stored_bytes(spark, f"{small}/crm_sales_details.parquet")
+    dealt = dealt_by(rows, "sls_cust_id", small, "crm_sales_details", bytes_per_task=size // 50)
+    assert dealt.rdd.getNumPartitions() >= 50 and dealt.count() == rows.count()
