@@ -9,9 +9,11 @@ result has no false pairs and misses none.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from starmart.session import stored
+
 
 def char_ngrams(text: Column, n: int = 3) -> Column:
     """The distinct character n-grams of a string (empty when it is shorter than ``n``)."""
@@ -22,22 +24,21 @@ def char_ngrams(text: Column, n: int = 3) -> Column:
 
 def similar_pairs(items: DataFrame, key: str, block: str, tokens: str, threshold: float) -> DataFrame:
     """Pairs ``key_a < key_b`` in the same ``block`` whose token sets have Jaccard >= ``threshold``."""
-    sets = items.select(key, block, F.col(tokens).alias("__set")).filter(F.size("__set") > 0)
-    df = (sets.select(block, F.explode("__set").alias("__tok")).groupBy(block, "__tok")
-          .agg(F.count(F.lit(1)).alias("__df")))
-    ranked_tokens = sets.select(key, block, "__set", F.explode("__set").alias("__tok")).join(df, [block, "__tok"])
-    ordered = (ranked_tokens.groupBy(key, block)
-               .agg(F.first("__set").alias("__set"),
-                    F.array_sort(F.collect_list(F.struct("__df", "__tok"))).alias("__ordered")))
+    listed = items.filter(F.col(block).isNotNull()).select(key, block, F.explode(tokens).alias("__tok"))
+    held_by = F.count(F.lit(1)).over(Window.partitionBy(block, "__tok"))
+    by_rarity = F.array_sort(F.collect_set(F.struct("__df", "__tok")))
+    ordered = (listed.withColumn("__df", held_by).groupBy(key, block).agg(by_rarity.alias("__t"))
+               .select(key, block, F.col("__t.__tok").alias("__set")))
+    ordered = stored(ordered, "token_sets")     # read for both sides of the join
     size = F.size("__set")
     # the small offset keeps ceil() from rounding t * |s| up when it is a whole number
     prefix_len = size - F.ceil(F.lit(threshold) * size - F.lit(1e-9)).cast("int") + 1
     prefixes = ordered.select(key, block, "__set",
-                              F.explode(F.slice("__ordered", 1, prefix_len)).alias("__p")) \
-        .select(key, block, "__set", F.col("__p.__tok").alias("__tok"))
+                              F.explode(F.slice("__set", 1, prefix_len)).alias("__tok"))
     a = prefixes.select(F.col(key).alias("key_a"), F.col(block).alias("__blk"), "__tok", F.col("__set").alias("__sa"))
     b = prefixes.select(F.col(key).alias("key_b"), F.col(block).alias("__blk"), "__tok", F.col("__set").alias("__sb"))
-    cand = (a.join(b, ["__blk", "__tok"]).filter(F.col("key_a") < F.col("key_b"))
+    # Token sets take few stored bytes, which the planner would mistake for a side small enough to gather on the driver.
+    cand = (a.join(b.hint("merge"), ["__blk", "__tok"]).filter(F.col("key_a") < F.col("key_b"))
             # size filter: |small| >= t * |large|
             .filter(F.least(F.size("__sa"), F.size("__sb")) >= F.lit(threshold) * F.greatest(F.size("__sa"), F.size("__sb")))
             .select("key_a", "key_b", "__sa", "__sb").dropDuplicates(["key_a", "key_b"]))

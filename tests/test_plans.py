@@ -39,3 +39,9 @@ def test_lines_are_dealt_over_more_tasks_as_their_table_grows(spark, small):
     size = stored_bytes(spark, f"{small}/crm_sales_details.parquet")
     dealt = dealt_by(rows, "sls_cust_id", small, "crm_sales_details", bytes_per_task=size // 50)
     assert dealt.rdd.getNumPartitions() >= 50 and dealt.count() == rows.count()
+
+
+def test_names_are_not_gathered_on_the_driver(spark):
+    items = spark.range(20).selectExpr("id AS k", "id % 2 AS day", "array('abc', 'bcd') AS grams")
+    plan = _plan(similar_pairs(items, "k", "day", "grams", 0.8))
+    assert "SortMergeJoin" in plan and "BroadcastExchange" not in plan
