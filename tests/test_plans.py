@@ -45,3 +45,8 @@ def test_names_are_not_gathered_on_the_driver(spark):
     items = spark.range(20).selectExpr("id AS k", "id % 2 AS day", "array('abc', 'bcd') AS grams")
     plan = _plan(similar_pairs(items, "k", "day", "grams", 0.8))
     assert "SortMergeJoin" in plan and "BroadcastExchange" not in plan
+
+
+def test_repeated_rows_are_counted_in_one_shuffle(spark, small):
+    plan = _plan(reports.duplicate_rows("rows", spark.read.parquet(f"{small}/crm_sales_details.parquet")))
+    assert plan.count("Exchange hashpartitioning") == 1
