@@ -19,6 +19,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from starmart.operators.ranking import rank_by
+from starmart.session import stored
 from starmart.udf import ship_by_value
 
 ship_by_value(__name__)
@@ -172,6 +174,14 @@ def lowest_usual_score(model: LanguageModel, texts: list[str], lost: float = 0.0
     return scores[int(lost * len(scores))] if scores else 0.0
 
 
+def least_usual_score(scored: DataFrame, lost: float = 0.005) -> float:
+    """``lowest_usual_score`` of any number of documents, from the ``lang_score`` that ``identify`` gave them."""
+    scores = stored(scored.select("lang_score"), "language_scores")
+    last = int(lost * scores.count()) + 1
+    found = rank_by(scores, "lang_score").filter(F.col("rank") <= last).agg(F.max("lang_score")).first()[0]
+    return found or 0.0
+
+
 def identify(docs: DataFrame, model: LanguageModel, text_col: str = "text") -> DataFrame:
     """``docs`` with ``lang_pred`` and ``lang_score``; columns already so named are replaced.
 

@@ -47,10 +47,10 @@ def language_model(spark: SparkSession, base_path: str) -> language.LanguageMode
 
 
 def language_floor(spark: SparkSession, base_path: str, model: language.LanguageModel) -> float:
-    """The least score of a text in a known language, from the documents of fold 0 of 5."""
+    """The least usual score of a text in a known language, from all documents of known language in fold 0 of 5."""
     docs = table(spark, base_path, "documents")
-    held_out = samples.labelled_sample(docs, docs.filter(fold(F.col("doc_id"), 5) == 0), LANGUAGE_SAMPLE, label_col="lang")
-    return language.lowest_usual_score(model, [text for text, _ in held_out])
+    held_out = docs.filter((fold(F.col("doc_id"), 5) == 0) & F.col("lang").isNotNull() & (F.length("text") > 0))
+    return language.least_usual_score(language.identify(held_out.select("text"), model))
 
 
 def packed_sequences(spark: SparkSession, base_path: str) -> DataFrame:

@@ -2,11 +2,13 @@
 
 import os
 import random
+import tempfile
 import zlib
 
 import pytest
+from pyspark.sql import functions as F
 
-from starmart.llm import bpe, language, packing, samples, token_counts, toxicity
+from starmart.llm import bpe, language, packing, queries, samples, token_counts, toxicity
 from starmart.llm.vocabulary import read_json, read_ranks
 
 SCHEMA = "doc_id int, text string, ids string, n_tokens string"
@@ -145,3 +147,12 @@ def test_models_from_nothing_score_nothing(spark):
     rows = toxicity.score_documents(docs, toxicity.fit([])).collect()
     assert len(rows) == 2 and all(r.toxicity < 0.7 for r in rows)
     assert read_json(tokenizer_file("byte_bpe_50k.json")).special
+
+
+def test_language_threshold_follows_all_held_out_documents(spark, monkeypatch):
+    folder = tempfile.mkdtemp(prefix="floor-", dir="/tmp")
+    # Texts made up for the test: each is the score that it gets.
+    spark.range(6000).selectExpr("id AS doc_id", "cast((id * 7919) % 6000 / 6000 AS string) AS text", "'en' AS lang").write.parquet(f"{folder}/documents.parquet")
+    monkeypatch.setattr(language, "identify", lambda docs, model: docs.withColumn("lang_score", F.col("text").cast("double")))
+    scores = sorted(n * 7919 % 6000 / 6000 for n in range(6000) if zlib.crc32(str(n).encode()) % 5 == 0)
+    assert queries.language_floor(spark, folder, None) == scores[int(0.005 * len(scores))]
