@@ -22,10 +22,15 @@ from starmart.session import build_session
 from starmart.sources.feeds import FEEDS
 
 
+def _runs_on_a_folder(fn) -> bool:
+    """Whether a session and a folder of tables are all that a function needs."""
+    needed = [name for name, p in inspect.signature(fn).parameters.items() if p.default is inspect.Parameter.empty]
+    return needed == ["spark", "base_path"]
+
+
 def job_names() -> list[str]:
     return sorted(name for name, fn in vars(jobs).items()
-                  if inspect.isfunction(fn) and fn.__module__ == jobs.__name__ and not name.startswith("_")
-                  and list(inspect.signature(fn).parameters) == ["spark", "base_path"])
+                  if inspect.isfunction(fn) and fn.__module__ == jobs.__name__ and not name.startswith("_") and _runs_on_a_folder(fn))
 
 
 def main(argv=None) -> None:
