@@ -55,6 +55,13 @@ def test_sales_cube(spark):
     assert reports.sales_cube(spark.createDataFrame([], FACT_SCHEMA), customers, products(spark)).count() == 0
 
 
+def test_sales_cube_does_not_copy_orders_per_subset(spark, capsys):
+    customers = spark.createDataFrame([(7, "Germany"), (8, None)], "customer_key int, country string")
+    reports.sales_cube(spark.createDataFrame(FACT, FACT_SCHEMA), customers, products(spark)).explain()
+    plan = capsys.readouterr().out
+    assert "HashAggregate" in plan and "Expand" not in plan
+
+
 def test_cost_changes_order_ties_by_all_columns(spark):
     day = dt.date(2024, 1, 1)
     rows = [(None, "B", "P", "n", 5, "Road", day), (None, "A", "P", "n", 7, "Road", day), (None, "A", "P", "n", 7, "Road", day), (1, "A", "P", "n", 0, "Road", day)]
