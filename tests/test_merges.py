@@ -1,6 +1,8 @@
 """Tables maintained load by load, and withdrawn deliveries, against tables built in one go."""
 
 import datetime as dt
+import glob
+import os
 import tempfile
 from collections import Counter
 
@@ -65,6 +67,19 @@ def test_a_cut_short_load_keeps_the_versions_of_other_products(spark, monkeypatc
     assert sorted(r.product_key for r in merge.history().collect()) == [1, 2]
 
 
+def test_products_take_no_more_files_with_more_loads(spark):
+    product = "prd_id int, cat_id string, prd_key string, prd_nm string, prd_cost int, prd_line string, prd_start_dt date, prd_end_dt date, dwh_create_date timestamp"
+    category = spark.createDataFrame([], "id string, cat string, subcat string, maintenance string, dwh_create_date timestamp")
+    target, found = folder("product-merge-"), []
+    merge = ProductHistoryMerge(spark, target, buckets=1)
+    for n in range(1, 7):
+        rows = [(1, "A", "P1", "one", n, "Road", None, None, dt.datetime(2024, 1, n, 6))]
+        merge.run(str(n), spark.createDataFrame(rows, product).coalesce(1), category)
+        found.append(len({os.path.dirname(path) for path in glob.glob(f"{target}/products/**/*.parquet", recursive=True)}))
+    assert found[1] == found[5] == 2        # both copies of the only bucket
+    assert sorted(r.cost for r in merge.history().collect()) == [1, 2, 3, 4, 5, 6]
+
+
 def test_daily_merges_equal_the_tables_built_at_once(spark, data_dir):
     for name in ("sf0.001", "odd"):
         base = f"{data_dir}/{name}"
