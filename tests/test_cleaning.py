@@ -7,6 +7,8 @@ from pyspark.sql import functions as F
 
 from starmart.functions import cleaning as C
 from starmart.functions.codes import COUNTRY_ALIASES, CRM_GENDER, ERP_GENDER, MARITAL_STATUS, PRODUCT_LINE
+from starmart.plans import silver
+from starmart.sources.feeds import BY_TABLE
 
 AS_OF = dt.date(2025, 1, 1)
 
@@ -74,3 +76,15 @@ def test_amount_and_price_repair(spark, row):
     got = df.select(C.repair_amount(F.col("s"), F.col("q"), F.col("p")).alias("s"),
                     C.repair_price(F.col("s"), F.col("q"), F.col("p")).alias("p")).first()
     assert got.s == want_s and got.p == want_p
+
+
+def test_sales_text_is_parsed_once_per_column(spark):
+    columns = BY_TABLE["crm_sales_details"].columns
+    raw = spark.range(1).select(*[F.col("id").cast("string").alias(c) for c in columns], F.current_timestamp().alias("loaded_at"))
+    plan = silver.clean_sales(raw)._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.count("RLIKE") == 7         # three dates, three numbers and the customer id
+
+
+@pytest.mark.parametrize("text", ["20240101\n", "2024011 ", "2024-1-1", " 20240101", "2024011T"])
+def test_only_eight_digits_are_a_compact_date(spark, text):
+    assert spark.createDataFrame([(text,)], "t string").select(C.parse_compact_date("t")).first()[0] is None
