@@ -196,6 +196,8 @@ def stream_late_line_alerts(spark: SparkSession, folder: str, table: str, checkp
     """Append one alert per landed sales file that holds lines ordered more than ``late_days`` before landing."""
     sales = silver.clean_sales(read_feed_stream(spark, folder, "crm_sales_details", files_per_batch),
                                keep=("source_file",))
+    # a micro-batch is computed as it is handed over, so columns left in would be read and repaired for nothing
+    sales = sales.select("source_file", "dwh_create_date", "sls_order_dt")
     late = F.datediff(utc_date("dwh_create_date"), F.col("sls_order_dt")) > late_days
 
     def alert(batch: DataFrame, batch_id: int) -> None:

@@ -1,5 +1,6 @@
 """Streaming jobs stopped after part of the input and resumed give the batch result."""
 
+import datetime as dt
 import tempfile
 
 from pyspark.sql import functions as F
@@ -53,3 +54,13 @@ def test_streams_resume_without_loss_or_repeats(spark, small):
     S.stream_latest_customers(spark, cust_in, f"{root}/latest", f"{root}/ck_latest", buckets=4)
     S.stream_latest_customers(spark, cust_in, f"{root}/latest", f"{root}/ck_latest", buckets=4)
     assert _same(S.read_latest_customers(spark, f"{root}/latest"), w.latest_customers)
+
+
+def test_late_line_alerts_read_only_the_columns_they_need(spark):
+    root = tempfile.mkdtemp(prefix="late-columns-", dir="/tmp")
+    # made-up sales lines for the test; amounts are stored as dates, which can't be read as text
+    lines = [("in/sales_details.csv", dt.datetime(2024, 3, 1), "20240101", dt.date(2024, 1, 1)),
+             ("in/sales_details.csv", dt.datetime(2024, 3, 1), "20240228", dt.date(2024, 1, 1))]
+    spark.createDataFrame(lines, "source_file string, loaded_at timestamp, sls_order_dt string, sls_sales date").write.parquet(f"{root}/in")
+    S.stream_late_line_alerts(spark, f"{root}/in", f"{root}/table", f"{root}/checkpoint")
+    assert [(r.late_lines, r.oldest_order) for r in S.read_alerts(spark, f"{root}/table").collect()] == [(1, dt.date(2024, 1, 1))]
