@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from starmart import jobs
 from starmart.functions.clock import utc_date
-from starmart.plans import silver
+from starmart.plans import merges, silver
 from starmart.plans.merges import ProductHistoryMerge, SalesLineMerge
 from starmart.plans.refresh import PUBLISHED, WarehouseRefresh
 from starmart.sources import files
@@ -136,3 +136,15 @@ def test_rows_that_break_a_rule_are_set_aside(spark, data_dir):
     assert strict.sales.count() == w.sales.count() - sum(r.table_name == "clean_sales" for r in aside)
     assert strict.fact_sales_current.filter("order_number IS NULL OR NOT quantity > 0").count() == 0
     assert silver.RULES["clean_sales"]
+
+
+def test_sales_lines_are_shuffled_once_per_load(spark, monkeypatch):
+    written = []
+    monkeypatch.setattr(merges, "replace_partitions", lambda df, *_: written.append(df))
+    schema = ", ".join(f"{c} string" for c in merges.SALES_COLUMNS) + ", loaded_at timestamp"
+    # made-up sales lines for the test: one sent twice on a day
+    line = ("SO1", "BK-1", "7", "20240101", "20240102", "20240103", "10", "1", "10")
+    SalesLineMerge(spark, "/unused").run(spark.createDataFrame([(*line, dt.datetime(2024, 1, 5, h)) for h in (1, 2)], schema))
+    plan = written[0]._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("Exchange ") == 1
+    assert [r.deliveries for r in written[0].collect()] == [2]
